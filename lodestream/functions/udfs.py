@@ -11,13 +11,14 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Name under which the function is registered for SQL; deliberately not a built-in
 # name, so registering it never shadows Spark's own ``upper`` in a shared session.
 SQL_NAME = "upper_text"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def upper_text(values: pd.Series) -> pd.Series:
     """Upper-case each string of a batch; nulls pass through."""
     return values.str.upper()

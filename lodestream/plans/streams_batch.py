@@ -17,6 +17,7 @@ from lodestream.operators import text as text_ops
 from lodestream.operators.transforms import persist_result, preview
 from lodestream.operators.vmstat import parse_vmstat
 from lodestream.plans.tables import read_table
+from lodestream.functions.keywords import TRACKED_PHRASES
 from lodestream.schemas import VMSTAT_HEADER_MARKERS
 
 
@@ -158,3 +159,20 @@ SELECT event_id, event_time,
          AS rounded_time
 FROM t
 """
+
+TRACK_KEYWORDS_SQL = """
+WITH t AS (SELECT *, regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+') AS tok FROM posts)
+SELECT tweet_id, created_at, user_handle, lang, text, received_at FROM t
+WHERE """ + "\n   OR ".join(
+    "list_has_all(tok, [" + ", ".join(f"'{w}'" for w in phrase.split()) + "])" for phrase in TRACKED_PHRASES)
+
+# Tokens split at single blanks the way a JVM String.split(" ") does.
+SPACE_TOKENS_SQL = """CASE WHEN {c} = '' THEN ['']
+     WHEN regexp_full_match({c}, ' +') THEN []::VARCHAR[]
+     ELSE string_split(regexp_replace({c}, ' +$', ''), ' ') END"""
+
+TOKENIZE_SQL = f"""
+SELECT tweet_id, received_at, CAST(i - 1 AS INTEGER) AS pos, tok[i] AS token
+FROM (SELECT tweet_id, received_at, {SPACE_TOKENS_SQL.format(c="text")} AS tok FROM posts WHERE text IS NOT NULL)
+CROSS JOIN LATERAL (SELECT unnest(range(1, len(tok) + 1)) AS i)
+"""

@@ -36,11 +36,12 @@ def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
-    """Headerless CSV under standard double-quote rules; null as an empty field and the
-    empty string as ``""``."""
+    """Headerless CSV under standard double-quote rules; null as an empty field, the
+    empty string as ``""``, and blanks around values kept (Spark trims them by default)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**CSV_OPTIONS, nullValue="", emptyValue='""',
-                                 dateFormat="yyyy-MM-dd").csv(path)
+    out.write.mode(mode).options(**CSV_OPTIONS, nullValue="", emptyValue='""', dateFormat="yyyy-MM-dd",
+                                 ignoreLeadingWhiteSpace="false",
+                                 ignoreTrailingWhiteSpace="false").csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists",
