@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date written exactly as four-digit year, two-digit month and two-digit day.
-PADDED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PADDED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Three unsigned decimal numbers joined by hyphens, any number of digits.
-LOOSE_DATE = r"^([0-9]+)-([0-9]+)-([0-9]+)$"
+LOOSE_DATE = r"^([0-9]+)-([0-9]+)-([0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -58,7 +58,7 @@ def classic_timestamp(c: Column | str) -> Column:
 def epoch_millis_to_timestamp(c: Column | str) -> Column:
     """Epoch-milliseconds text to a timestamp; null when missing or not an integer."""
     col = F.trim(_col(c))
-    return F.when(col.rlike(r"^[+-]?[0-9]+$"), F.timestamp_millis((col).try_cast("bigint")))
+    return F.when(col.rlike(r"^[+-]?[0-9]+\z"), F.timestamp_millis((col).try_cast("bigint")))
 
 
 def floor_to_minutes(c: Column | str, minutes: int) -> Column:

@@ -25,8 +25,8 @@ def _split_dropping_trailing(c: Column, sep: str) -> Column:
     fields; otherwise trailing separators are dropped and every inner or leading empty
     field is kept.
     """
-    only_seps = f"^{sep}+$"
-    trailing = f"{sep}+$"
+    only_seps = f"^{sep}+\\z"
+    trailing = f"{sep}+\\z"
     return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
             .when(c == "", F.array(F.lit("")))
             .when(c.rlike(only_seps), F.array().cast("array<string>"))

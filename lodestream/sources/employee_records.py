@@ -27,17 +27,17 @@ CORRUPT = "_corrupt_record"
 # One CSV field: quoted (doubled quotes inside), unquoted (no comma, not starting with
 # a quote) or empty. A complete record is exactly six of them.
 _CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",][^,]*|)'
-CSV_SIX_FIELDS = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{5}}$"
+CSV_SIX_FIELDS = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{5}}\z"
 # An XML record is exactly one employee element.
-XML_ELEMENT = r"^\s*<employee(?:\s[^>]*)?>.*</employee>\s*$"
-BASE10 = r"^[+-]?[0-9]+$"
+XML_ELEMENT = r"^\s*<employee(?:\s[^>]*)?>.*</employee>\s*\z"
+BASE10 = r"^[+-]?[0-9]+\z"
 
 REASONS = ("malformed", "bad_emp_no", "bad_date")
 
 
 def _line(record: str) -> Column:
     """The record without a trailing carriage return."""
-    return F.regexp_replace(F.col(record), "\r$", "")
+    return F.regexp_replace(F.col(record), "\r\\z", "")
 
 
 def _parsed(line: Column, fmt: Column) -> Column:

@@ -124,6 +124,9 @@ def posts_to_jdbc(posts: DataFrame, url: str, table: str, properties: dict[str,
     return [sinks.append_jdbc(tracked_posts(posts, phrases), url, table, properties, checkpoint, trigger)]
 
 
+# Timestamps in JSON archives keep microseconds (the writer's default keeps milliseconds).
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 POST_ORDER = StructType([StructField("received_at", TimestampType())])
 
 
@@ -145,7 +148,8 @@ def posts_to_archive(posts: DataFrame, path: str, checkpoint: str, phrases: list
                      max_records_per_file: int = 100, trigger: str | None = None) -> list[StreamingQuery]:
     """Archive whole tracked posts as JSON lines, at most ``max_records_per_file`` per file."""
     return [sinks.append_files(track_keywords(posts, phrases), path, checkpoint, fmt="json", trigger=trigger,
-                               options={"maxRecordsPerFile": str(max_records_per_file)})]
+                               options={"maxRecordsPerFile": str(max_records_per_file),
+                                        "timestampFormat": JSON_TIMESTAMP})]
 
 
 def stream_envelopes(envelopes: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> list[StreamingQuery]:

@@ -132,3 +132,13 @@ def test_upper_udf_registration_keeps_builtin(spark):
     assert spark.sql(f"SELECT {name}('ß') AS u, upper('a') AS b").first() == ("SS", "A")
     with pytest.raises(ValueError):
         register_upper(spark, "upper")
+
+
+def test_trailing_carriage_return_is_not_a_line_end_for_tokens(spark):
+    # Java's `$` also matches before a final line terminator; the splitters must not.
+    df = one_col(spark, ["a \r", " \r", "x,\r", "5\n"])
+    toks = [r.t for r in df.select(space_tokens("v").alias("t")).collect()]
+    assert toks[:2] == [["a", "\r"], ["", "\r"]]
+    assert df.select(comma_fields("v").alias("f")).collect()[2].f == ["x", "\r"]
+    assert df.select(try_long("v").alias("n")).collect()[3].n is None
+    assert one_col(spark, ["2016-5-1\n"]).select(lenient_date("v")).first()[0] is None
