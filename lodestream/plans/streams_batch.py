@@ -133,6 +133,13 @@ SELECT seq, topic, host, tok[1] AS r, tok[2] AS b, tok[3] AS swpd, tok[4] AS fre
 FROM t WHERE len(tok) = width
 """
 
+VMSTAT_REJECTS_SQL = """
+SELECT seq, line FROM metric_lines
+WHERE NOT (contains(line, 'memory') OR contains(line, 'buff'))
+  AND len(regexp_extract_all(line, '\\S+')) IS DISTINCT FROM
+      CASE topic WHEN 'vmstat' THEN 17 WHEN 'vmstat-legacy' THEN 16 END
+"""
+
 FILTER_CONTAINS_SQL = "SELECT * FROM posts WHERE contains(text, 'spark')"
 
 PROJECT_POSTS_SQL = """

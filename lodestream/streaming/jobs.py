@@ -268,3 +268,21 @@ def batch_summary(path: str, summarise) -> callable:
         finally:
             batch.unpersist()
     return write
+
+
+def vmstat_batch_health(batch: DataFrame, label: Column) -> DataFrame:
+    """Per label and topic of a micro-batch of topic messages: lines, parsed metric rows,
+    header lines and rejected lines. A caller-supplied computation for ``micro_batch``."""
+    tagged = tag_vmstat(batch.select(label.alias("batch_start"), "topic", F.col("value").alias("line")),
+                        "line", "topic")
+    return tagged.groupBy("batch_start", "topic").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("_kind") == "metrics", 1)).alias("metrics"),
+        F.count(F.when(F.col("_kind") == "header", 1)).alias("headers"),
+        F.count(F.when(F.col("_kind") == "reject", 1)).alias("rejects"))
+
+
+def run_batches(stream: DataFrame, path: str, checkpoint: str, compute, trigger: str | None = None) -> list[StreamingQuery]:
+    """Run ``compute(batch, batch_id)`` on each micro-batch; write each result to that
+    batch's own folder under ``path`` (idempotent on replay)."""
+    return [sinks.batches_to_files(stream, path, checkpoint, compute, trigger)]

@@ -40,7 +40,7 @@ def finish(*queries: StreamingQuery) -> None:
             raise err
 
 
-def parallel_flows(starters: dict[str, Callable[[], StreamingQuery]]) -> dict[str, StreamingQuery]:
+def parallel_flows(starters: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Start several independent source-to-sink flows in one application.
 
     Each flow has its own query and checkpoint and runs concurrently with the others
