@@ -76,3 +76,16 @@ def timestamps_to_utc_text(df: DataFrame) -> DataFrame:
                               "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
         for f in df.schema.fields if isinstance(f.dataType, TimestampType)
     })
+
+
+def compute_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add computed columns that later filters and projections read, not re-evaluate.
+
+    Catalyst pushes a filter on a derived column below the projection that derives it,
+    substituting the expression into the filter; an expensive parse then runs twice per
+    row, and once per reference inside the condition. Producing the columns from a
+    one-row generator (``inline`` of a one-element array) stops that substitution: the
+    columns are computed once, in the generator, and everything above reads them.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*df.columns, F.inline(F.array(row)))

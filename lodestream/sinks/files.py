@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame
 from lodestream.sources.files import AVRO, CSV_OPTIONS
 
 
+def _one_writer(df: DataFrame) -> DataFrame:
+    """One output file: a shuffle into a single partition. Unlike ``coalesce(1)`` it
+    keeps the upstream read and transformations parallel; only the write is one task."""
+    return df.repartition(1)
+
+
 def write_avro(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Write Avro; an existing path is an error by default. ``single_file`` funnels the
-    data through one task: use it only for exports known to be small."""
-    (df.coalesce(1) if single_file else df).write.format(AVRO).mode(mode).save(path)
+    """Write Avro; an existing path is an error by default. ``single_file`` writes
+    exactly one file, through one writer task."""
+    (_one_writer(df) if single_file else df).write.format(AVRO).mode(mode).save(path)
 
 
 def write_xml(df: DataFrame, path: str, root_tag: str, row_tag: str, single_file: bool = False,
               mode: str = "overwrite") -> None:
     """Write XML under root and row tags, overwriting the path by default."""
-    out = df.coalesce(1) if single_file else df
+    out = _one_writer(df) if single_file else df
     (out.write.format("xml").option("rootTag", root_tag).option("rowTag", row_tag)
      .mode(mode).save(path))
 
@@ -38,7 +44,7 @@ def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Headerless CSV under standard double-quote rules; null as an empty field, the
     empty string as ``""``, and blanks around values kept (Spark trims them by default)."""
-    out = df.coalesce(1) if single_file else df
+    out = _one_writer(df) if single_file else df
     out.write.mode(mode).options(**CSV_OPTIONS, nullValue="", emptyValue='""', dateFormat="yyyy-MM-dd",
                                  ignoreLeadingWhiteSpace="false",
                                  ignoreTrailingWhiteSpace="false").csv(path)

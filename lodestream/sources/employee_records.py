@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestream.functions.dates import try_strict_date
+from lodestream.operators.transforms import compute_once
 from lodestream.schemas import EMPLOYEE_FIELDS
 
 TEXT_SCHEMA = ", ".join(f"{f} string" for f in EMPLOYEE_FIELDS)
@@ -40,24 +41,6 @@ def _line(record: str) -> Column:
     return F.regexp_replace(F.col(record), "\r\\z", "")
 
 
-def _parsed(line: Column, fmt: Column) -> Column:
-    """A struct of the six text fields plus ``complete``, by the record's own format."""
-    csv = F.from_csv(line, TEXT_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
-    csv_rec = F.struct(*[csv[f].alias(f) for f in EMPLOYEE_FIELDS],
-                       line.rlike(CSV_SIX_FIELDS).alias("complete"))
-
-    js = F.from_json(line, f"{TEXT_SCHEMA}, {CORRUPT} string")
-    json_rec = F.struct(*[js[f].alias(f) for f in EMPLOYEE_FIELDS],
-                        (js.isNotNull() & js[CORRUPT].isNull()).alias("complete"))
-
-    xml = F.from_xml(line, f"{TEXT_SCHEMA}, {CORRUPT} string",
-                     {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"})
-    xml_rec = F.struct(*[F.nullif(xml[f], F.lit("")).alias(f) for f in EMPLOYEE_FIELDS],
-                       (line.rlike(XML_ELEMENT) & xml.isNotNull() & xml[CORRUPT].isNull()).alias("complete"))
-
-    return (F.when(fmt == "csv", csv_rec).when(fmt == "json", json_rec).when(fmt == "xml", xml_rec))
-
-
 def parse_employee_records(files: DataFrame, record: str = "record", fmt: str = "format") -> DataFrame:
     """Parse raw records; keep the input columns and add the six fields (emp_no as
     bigint, the rest text), ``emp_no_text`` and ``reason``.
@@ -66,20 +49,45 @@ def parse_employee_records(files: DataFrame, record: str = "record", fmt: str =
     'malformed' (incomplete in its format), 'bad_emp_no' (emp_no missing or not a
     base-10 integer) or 'bad_date' (a non-null date that is not a real zero-padded
     ``yyyy-MM-dd`` date). Loaders accept records up to the date check: dates stay text.
+
+    Each format's parser runs once per row in its own projection; the unified fields
+    are computed once from its result (``compute_once``), so filters on ``reason``
+    downstream never re-run a parser.
     """
-    keep = [c for c in files.columns]
-    rec = files.select(*keep, _parsed(_line(record), F.col(fmt)).alias("_r"))
-    emp_text = F.col("_r.emp_no")
-    emp_no = F.when(emp_text.rlike(BASE10), (emp_text).try_cast("bigint"))
+    keep = list(files.columns)
+    kind = F.col(fmt)
+    lines = files.select(*keep, _line(record).alias("_line"))
+    line = F.col("_line")
+    parsed = lines.select(
+        *keep, "_line",
+        F.when(kind == "csv", F.from_csv(line, TEXT_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})).alias("_csv"),
+        F.when(kind == "json", F.from_json(line, f"{TEXT_SCHEMA}, {CORRUPT} string")).alias("_json"),
+        F.when(kind == "xml", F.from_xml(line, f"{TEXT_SCHEMA}, {CORRUPT} string",
+                                         {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"})).alias("_xml"))
+
+    def field(name: str) -> Column:
+        return (F.when(kind == "csv", F.col(f"_csv.{name}"))
+                .when(kind == "json", F.col(f"_json.{name}"))
+                .when(kind == "xml", F.nullif(F.col(f"_xml.{name}"), F.lit(""))))
+
+    complete = (F.when(kind == "csv", line.rlike(CSV_SIX_FIELDS))
+                .when(kind == "json", F.col("_json").isNotNull() & F.col(f"_json.{CORRUPT}").isNull())
+                .when(kind == "xml", line.rlike(XML_ELEMENT) & F.col("_xml").isNotNull()
+                      & F.col(f"_xml.{CORRUPT}").isNull()))
+    unified = {f: field(f) for f in EMPLOYEE_FIELDS}
+    unified["_complete"] = F.coalesce(complete, F.lit(False))
+    fields = compute_once(parsed.select(*keep, "_line", "_csv", "_json", "_xml"), unified)
+
+    emp_text = F.col("emp_no")
+    emp_no = F.when(emp_text.rlike(BASE10), emp_text.try_cast("bigint"))
     bad_date = F.lit(False)
     for d in ("birth_date", "hire_date"):
-        bad_date = bad_date | (F.col(f"_r.{d}").isNotNull() & try_strict_date(F.col(f"_r.{d}")).isNull())
-    reason = (F.when(~F.coalesce(F.col("_r.complete"), F.lit(False)), "malformed")
+        bad_date = bad_date | (F.col(d).isNotNull() & try_strict_date(F.col(d)).isNull())
+    reason = (F.when(~F.col("_complete"), "malformed")
               .when(emp_no.isNull(), "bad_emp_no")
               .when(bad_date, "bad_date"))
-    return rec.select(*keep, emp_no.alias("emp_no"),
-                      *[F.col(f"_r.{f}").alias(f) for f in EMPLOYEE_FIELDS[1:]],
-                      emp_text.alias("emp_no_text"), reason.alias("reason"))
+    return fields.select(*keep, emp_no.alias("emp_no"), *EMPLOYEE_FIELDS[1:],
+                         emp_text.alias("emp_no_text"), reason.alias("reason"))
 
 
 def loadable(parsed: DataFrame) -> DataFrame:
