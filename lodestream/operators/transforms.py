@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampType
+from pyspark.sql.types import DateType, StructType
 
 
 def project(df: DataFrame, *cols: Column | str) -> DataFrame:
@@ -68,16 +68,6 @@ def persist_result(df: DataFrame, level: StorageLevel = StorageLevel.DISK_ONLY)
     return df.persist(level)
 
 
-def timestamps_to_utc_text(df: DataFrame) -> DataFrame:
-    """Timestamp columns as ISO text in UTC (for sinks that have no timestamp type)."""
-    return df.withColumns({
-        f.name: F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                                 F.col(f.name).cast("timestamp_ntz")),
-                              "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-        for f in df.schema.fields if isinstance(f.dataType, TimestampType)
-    })
-
-
 def compute_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add computed columns that later filters and projections read, not re-evaluate.
 

@@ -18,7 +18,7 @@ from lodestream.sinks.files import write_parquet
 from lodestream.sinks.keyed import KeyedTable, bounded_guard
 from lodestream.sources.catalog import create_database, save_table
 from lodestream.sources.employee_records import (
-    _CSV_FIELD,
+    CSV_FIELD,
     TEXT_SCHEMA,
     invalid_records,
     loadable,
@@ -113,7 +113,7 @@ def run_validate_employee_records(spark: SparkSession, root: str) -> DataFrame:
 def _csv_hire_text(files: DataFrame) -> DataFrame:
     """CSV records with at least six fields, and their sixth field as ``hire_text``."""
     line = F.regexp_replace("record", "\r\\z", "")
-    at_least_six = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{5,}}\z"
+    at_least_six = rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{5,}}\z"
     rec = F.from_csv(line, TEXT_SCHEMA, {"escape": '"'})
     return (files.where((F.col("format") == "csv") & line.rlike(at_least_six))
             .select("file_path", "line_no", rec["hire_date"].alias("hire_text")))

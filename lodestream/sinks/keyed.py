@@ -18,7 +18,7 @@ For a real store, hand the reduced rows of ``reduce_batch`` to that store's conn
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +101,7 @@ class KeyedTable:
         return self._winners(self._with_order(df, order), [])
 
     def upsert(self, df: DataFrame, order: Sequence[Column | str], batch_id: int | None = None,
-               guard: callable = None) -> int:
+               guard: Callable[[DataFrame], DataFrame] | None = None) -> int:
         """Write ``df`` as batch ``batch_id`` (next free number when None); return it.
 
         ``guard`` may wrap the reduced rows in checks (``raise_error``) that fail the
@@ -133,7 +133,7 @@ class KeyedTable:
         return KeyedTable(self.spark, target_path, self.schema, self.key, self.order_schema)
 
 
-def bounded_guard(key: str, max_length: int) -> callable:
+def bounded_guard(key: str, max_length: int) -> Callable[[DataFrame], DataFrame]:
     """A guard failing the write on a null key or a text value longer than ``max_length``."""
 
     def guard(df: DataFrame) -> DataFrame:
@@ -143,9 +143,8 @@ def bounded_guard(key: str, max_length: int) -> callable:
             if f.name == key:
                 c = F.when(c.isNull(), F.raise_error(F.lit(f"null key {key}"))).otherwise(c)
             elif f.dataType.typeName() == "string":
-                c = F.when(F.length(c) > max_length,
-                           F.raise_error(F.concat(F.lit(f"{f.name} longer than {max_length}: "), F.col(key).cast("string"))))\
-                    .otherwise(c)
+                message = F.concat(F.lit(f"{f.name} longer than {max_length} for key "), F.col(key).cast("string"))
+                c = F.when(F.length(c) > max_length, F.raise_error(message)).otherwise(c)
             checked.append(c.alias(f.name))
         return df.select(*checked)
 

@@ -27,8 +27,8 @@ CORRUPT = "_corrupt_record"
 
 # One CSV field: quoted (doubled quotes inside), unquoted (no comma, not starting with
 # a quote) or empty. A complete record is exactly six of them.
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",][^,]*|)'
-CSV_SIX_FIELDS = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{5}}\z"
+CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",][^,]*|)'
+CSV_SIX_FIELDS = rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{5}}\z"
 # An XML record is exactly one employee element.
 XML_ELEMENT = r"^\s*<employee(?:\s[^>]*)?>.*</employee>\s*\z"
 BASE10 = r"^[+-]?[0-9]+\z"

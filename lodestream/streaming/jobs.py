@@ -9,7 +9,6 @@ DataFrame writes.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -259,17 +258,6 @@ def split_sinks(envelopes: DataFrame, paths: dict[int, str], checkpoint: str, ro
     return [sinks.split_sinks(rows, route, paths, checkpoint, trigger)]
 
 
-def batch_summary(path: str, summarise) -> callable:
-    """A ``foreachBatch`` function writing ``summarise(batch, batch_id)`` per batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            sinks.write_batch(summarise(batch, batch_id), path, batch_id)
-        finally:
-            batch.unpersist()
-    return write
-
-
 def vmstat_batch_health(batch: DataFrame, label: Column) -> DataFrame:
     """Per label and topic of a micro-batch of topic messages: lines, parsed metric rows,
     header lines and rejected lines. A caller-supplied computation for ``micro_batch``."""
