@@ -29,11 +29,11 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .config("spark.checkpoint.dir", scratch)
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
+    # Use the session's shared folder; only a session without one gets a scratch folder.
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(scratch)
     yield session
 
