@@ -15,6 +15,17 @@ def project(df: DataFrame, *cols: Column | str) -> DataFrame:
     return df.select(*cols)
 
 
+def filter_above(df: DataFrame, column: str, threshold) -> DataFrame:
+    """Rows whose ``column`` is strictly above ``threshold`` (null never qualifies)."""
+    return df.where(F.col(column) > threshold)
+
+
+def filter_expr(df: DataFrame, predicate: str, alias: str | None = None) -> DataFrame:
+    """Rows matching a SQL-text predicate; with ``alias`` the predicate may qualify
+    columns by that name (``m.dept_no = c.dept_no`` after a join of aliased frames)."""
+    return (df.alias(alias) if alias else df).filter(predicate)
+
+
 def cast_columns(df: DataFrame, columns: Iterable[str] | None = None, to: str = "string") -> DataFrame:
     """Replace columns in place by their cast (by default every date column, to text).
 

@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
@@ -121,3 +122,53 @@ def test_conform_binds_by_name(spark):
     out = conform(df, EMPLOYEES_LOADED)
     assert out.columns == EMPLOYEES_LOADED.fieldNames()
     assert tuple(out.first()) == (7, "1960-01-01", None, None, None, None)
+
+
+def test_file_to_table_every_format(spark, tmp):
+    db = catalog.create_database(spark, f"fmt_{uuid.uuid4().hex[:8]}", f"{tmp}/wh")
+    src = people(spark)
+    sinks.write_avro(src, f"{tmp}/avro")
+    sinks.write_orc(src, f"{tmp}/orc")
+    sinks.write_json_lines(src, f"{tmp}/json")
+    sinks.write_xml(src, f"{tmp}/xml", "employees", "employee")
+    sinks.write_csv(src, f"{tmp}/csv")
+    expected = as_text(PEOPLE)
+    for fmt in ("avro", "orc", "json", "xml", "csv"):
+        got = convert.file_to_table(spark, f"{tmp}/{fmt}", fmt, f"{db}.emp_{fmt}")
+        rows = [tuple(r) for r in got.collect()]
+        if fmt == "xml":  # XML keeps no distinction between an empty and a missing element
+            expected_fmt = [tuple(None if v == "" else v for v in r) for r in expected]
+        else:
+            expected_fmt = expected
+        assert sorted(rows, key=repr) == sorted(expected_fmt, key=repr), fmt
+
+
+def test_file_to_keyed_from_avro(spark, tmp):
+    from lodestream.plans.ingest import employee_keyed_table
+    sinks.write_avro(people(spark), f"{tmp}/a1")
+    table = employee_keyed_table(spark, f"{tmp}/k")
+    convert.file_to_keyed(spark, f"{tmp}/a1", "avro", table)
+    changed = people(spark).where("emp_no = 1").withColumn("gender", F.lit("X"))
+    sinks.write_avro(changed, f"{tmp}/a2")
+    convert.file_to_keyed(spark, f"{tmp}/a2", "avro", table)
+    got = {r.emp_no: r.gender for r in table.read().collect()}
+    assert got == {1: "X", 2: "", 3: None}
+
+
+def test_from_rows_parses_dates(spark):
+    from lodestream.sources.rows import from_rows
+    schema = HR_TABLES["salaries"]
+    rows = [(1, 100, "2016-01-05", "2016-02-30")]
+    with pytest.raises(SPARK_ERRORS):
+        from_rows(spark, rows, schema).collect()
+    got = from_rows(spark, rows, schema, lenient_dates=True).first()
+    assert got.to_date == dt.date(2016, 3, 1) and got.from_date == dt.date(2016, 1, 5)
+
+
+def test_filters(spark):
+    from lodestream.operators.transforms import filter_above, filter_expr
+    df = spark.createDataFrame([(1, 70000), (2, 70001), (3, None)], "emp_no long, salary int")
+    assert [r.emp_no for r in filter_above(df, "salary", 70000).collect()] == [2]
+    other = spark.createDataFrame([(2, "x")], "emp_no long, t string").alias("o")
+    joined = df.alias("s").join(other, F.col("s.emp_no") == F.col("o.emp_no"))
+    assert filter_expr(joined, "s.salary > 70000").count() == 1
