@@ -17,6 +17,7 @@ For a real store, hand the reduced rows of ``reduce_batch`` to that store's conn
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Sequence
 
@@ -28,6 +29,7 @@ from lodestream.session import path_exists
 
 BATCH = "_batch"
 ORDER = "_order"
+SCHEMA_FILE = "_schema.json"
 
 
 class KeyedTable:
@@ -54,18 +56,41 @@ class KeyedTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def _definition(self) -> str:
+        return json.dumps({"key": self.key, "schema": json.loads(self.stored_schema.json())}, sort_keys=True)
+
     def ensure(self) -> KeyedTable:
-        """Create the table (an empty batch ``-1`` carrying the schema) if it is absent."""
-        if not self.exists():
-            empty = self.spark.createDataFrame([], self.stored_schema).coalesce(1)
-            empty.write.mode("errorifexists").parquet(f"{self.path}/{BATCH}=-1")
+        """Create the table if it is absent: its folder and a ``_schema.json`` holding the
+        key and columns (metadata only, no Spark job). An existing table whose definition
+        differs is an error."""
+        fs, jvm = self._fs()
+        meta = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{SCHEMA_FILE}")
+        if fs.exists(meta):
+            stream = fs.open(meta)
+            try:
+                found = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            if json.loads(found) != json.loads(self._definition()):
+                raise ValueError(f"keyed table at {self.path} exists with another definition")
+            return self
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(self.path))
+        out = fs.create(meta, False)
+        try:
+            out.write(bytearray(self._definition().encode("utf-8")))
+        finally:
+            out.close()
         return self
 
     def batch_ids(self) -> list[int]:
         """Batch numbers present (from directory names; reads no data)."""
-        jvm = self.spark.sparkContext._jvm
+        fs, jvm = self._fs()
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hpath):
             return []
         ids = []

@@ -28,7 +28,18 @@ def test_later_batch_wins_and_null_replaces(spark, tmp):
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, None), (2, "b")]
     t.upsert(second, ["seq"], batch_id=1)  # replay of the same batch
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, None), (2, "b")]
-    assert t.batch_ids() == [-1, 0, 1]
+    assert t.batch_ids() == [0, 1]
+
+
+def test_ensure_rejects_another_definition(spark, tmp):
+    table(spark, f"{tmp}/t").ensure()
+    other = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    try:
+        KeyedTable(spark, f"{tmp}/t", other, "k", ORDER).ensure()
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a different definition must be rejected")
 
 
 def test_within_batch_greatest_order_wins(spark, tmp):
