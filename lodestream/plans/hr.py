@@ -89,7 +89,8 @@ def run_write_parquet(spark: SparkSession, root: str, target: str | None = None)
     return scan_parquet(spark, target)
 
 
-# Reference SQL (DuckDB dialect) over the tables as views named after them.
+# The same results stated in SQL (DuckDB dialect) over the tables as views named after them;
+# the tests compare each job with its statement.
 HIGH_EARNERS_SQL = """
 SELECT DISTINCT e.emp_no, e.first_name || ' ' || e.last_name AS full_name, s.salary
 FROM employees e JOIN salaries s ON e.emp_no = s.emp_no

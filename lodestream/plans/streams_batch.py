@@ -112,7 +112,8 @@ def run_round_event_time(spark: SparkSession, root: str) -> DataFrame:
     return env.round_event_time(read_table(spark, root, "envelopes"))
 
 
-# Reference SQL (DuckDB dialect) over the tables as views named after them.
+# The same results stated in SQL (DuckDB dialect) over the tables as views named after them;
+# the tests compare each job with its statement.
 DROP_HEADERS_SQL = """
 SELECT seq, line FROM metric_lines
 WHERE NOT (contains(line, 'memory') OR contains(line, 'buff'))

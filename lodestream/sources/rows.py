@@ -1,4 +1,4 @@
-"""Typed tables from literal rows (small lookup or reference tables built in code)."""
+"""Typed tables from literal rows (small lookup tables built in code)."""
 
 from __future__ import annotations
 

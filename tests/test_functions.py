@@ -107,6 +107,7 @@ def test_epoch_millis_and_rounding(spark):
 
 
 def test_decode_replaces_invalid_bytes(spark):
+    # made-up bodies for the test, one with a deliberately invalid byte
     df = spark.createDataFrame([(b"ok\xff",), (b"",), (b"\xe2\x82\xac",)], "b binary")
     got = [r.t for r in df.select(decode_utf8("b").alias("t")).collect()]
     assert got == ["ok�", "", "€"]

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB running that SQL over the
+"""Each job that has an equivalent SQL statement returns the same rows as DuckDB running that SQL over the
 same tables, at sf0.01 and on the odd tables (nulls, repeats, repeated keys)."""
 
 from __future__ import annotations
