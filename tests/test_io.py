@@ -71,6 +71,9 @@ def test_partitioned_jdbc_reads_every_row_once(spark, tmp):
                      num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert_same(back, rows)
+    auto = scan_jdbc(spark, url, "SAL", DERBY, partition_column="EMP_NO", num_partitions=3)
+    assert auto.rdd.getNumPartitions() == 3
+    assert_same(auto, rows)
 
 
 def test_typed_csv_load_fails_on_bad_field(spark, tmp):
