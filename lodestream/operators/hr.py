@@ -60,7 +60,7 @@ def manager_headcount(dept_manager: DataFrame, dept_emp: DataFrame) -> DataFrame
 
 
 # The same manager headcount asked in SQL text over two session views.
-MANAGER_HEADCOUNT_SQL = """
+MANAGER_HEADCOUNT_VIEW_SQL = """
 SELECT m.emp_no, m.dept_no, c.count
 FROM {managers} m
 JOIN (SELECT dept_no, COUNT(*) AS count FROM {members} GROUP BY dept_no) c

@@ -43,7 +43,7 @@ def run_sql_view(spark: SparkSession, root: str) -> DataFrame:
     managers, members = f"managers_{suffix}", f"members_{suffix}"
     return sql_view(spark, {managers: read_table(spark, root, "dept_manager"),
                             members: read_table(spark, root, "dept_emp")},
-                    hr.MANAGER_HEADCOUNT_SQL.format(managers=managers, members=members))
+                    hr.MANAGER_HEADCOUNT_VIEW_SQL.format(managers=managers, members=members))
 
 
 def run_full_name(spark: SparkSession, root: str) -> DataFrame:

@@ -35,3 +35,15 @@ def test_no_python_outside_the_udf(spark, sf):
 def test_ordered_limit_is_a_top_k(spark, sf):
     text = plan(hr.run_limit_rows(spark, sf))
     assert "TakeOrderedAndProject" in text
+
+
+def test_each_record_parser_runs_once_per_row(spark, sf):
+    text = plan(ingest.run_validate_employee_records(spark, sf))
+    for parser in ("from_csv(", "from_json(", "from_xml("):
+        assert text.count(parser) == 1, parser
+    assert "Generate inline" in text
+
+
+def test_vmstat_lines_tokenised_once(spark, sf):
+    text = plan(streams_batch.run_parse_vmstat(spark, sf))
+    assert text.count("regexp_extract_all(") == 1
