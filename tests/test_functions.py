@@ -143,3 +143,14 @@ def test_trailing_carriage_return_is_not_a_line_end_for_tokens(spark):
     assert df.select(comma_fields("v").alias("f")).collect()[2].f == ["x", "\r"]
     assert df.select(try_long("v").alias("n")).collect()[3].n is None
     assert one_col(spark, ["2016-5-1\n"]).select(lenient_date("v")).first()[0] is None
+
+
+def test_hour_floor_is_utc_whatever_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.sql("SELECT timestamp'2026-03-01 10:45:00 UTC' AS t")
+        utc_hour = df.select(F.unix_micros(floor_to_minutes("t", 60))).first()[0]
+        assert utc_hour == int(dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
