@@ -17,14 +17,12 @@ from lodestream.functions.text import full_name
 def high_earners(employees: DataFrame, salaries: DataFrame, threshold: int = 70000) -> DataFrame:
     """Distinct (emp_no, full_name, salary) for salary periods strictly above ``threshold``.
 
-    Salaries are filtered and de-duplicated on (emp_no, salary) before the join, so
-    repeated periods at one salary shrink on the map side instead of crossing the
-    shuffle. The final ``distinct`` keeps the result exact even if an employee id were
-    repeated; it reuses the join's partitioning on emp_no, so it adds no shuffle.
+    The threshold filter reaches the Parquet scan. The join shuffles each side once on
+    emp_no, and the final ``distinct`` reuses that partitioning (its keys include
+    emp_no), so it adds no shuffle. De-duplicating salaries before the join would hash
+    them on (emp_no, salary) and force a second shuffle of the salary side.
     """
-    pay = (salaries.where(F.col("salary") > threshold)
-           .select("emp_no", "salary")
-           .distinct())
+    pay = salaries.where(F.col("salary") > threshold).select("emp_no", "salary")
     people = employees.select("emp_no", full_name().alias("full_name"))
     return (people.join(pay, "emp_no", "inner")
             .select("emp_no", "full_name", "salary")

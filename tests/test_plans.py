@@ -47,3 +47,18 @@ def test_each_record_parser_runs_once_per_row(spark, sf):
 def test_vmstat_lines_tokenised_once(spark, sf):
     text = plan(streams_batch.run_parse_vmstat(spark, sf))
     assert text.count("regexp_extract_all(") == 1
+
+
+def test_high_earners_shuffles_each_side_once_without_broadcast(spark, sf):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = hr.run_high_earners(spark, sf)
+        df.write.format("noop").mode("overwrite").save()
+        final = df._jdf.queryExecution().executedPlan().toString()
+        assert final.count("Exchange hashpartitioning") == 2
+        assert "SortMergeJoin" in final
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
