@@ -14,7 +14,7 @@ from lodestream.operators.transforms import conform, stringify_fill
 from lodestream.plans.tables import read_table
 from lodestream.schemas import EMPLOYEE_FIELDS, EMPLOYEES_LOADED
 from lodestream.session import new_work_dir
-from lodestream.sinks.files import write_parquet
+from lodestream.sinks.files import write_batch
 from lodestream.sinks.keyed import KeyedTable, bounded_guard
 from lodestream.sources.catalog import create_database, save_table
 from lodestream.sources.employee_records import (
@@ -26,7 +26,7 @@ from lodestream.sources.employee_records import (
     quarantined,
 )
 
-# Order of loads: a later load_at wins, then the later file, then the later line.
+# Order of loads: a later loaded_at wins, then the later file, then the later line.
 LOAD_ORDER = StructType([StructField("loaded_at", TimestampType()), StructField("file_path", StringType()),
                          StructField("line_no", LongType())])
 LOAD_ORDER_COLUMNS = ["loaded_at", "file_path", "line_no"]
@@ -50,13 +50,16 @@ def load_keyed(spark: SparkSession, files: DataFrame, table: KeyedTable, quarant
                bounded: bool = False, batch_id: int | None = None) -> int:
     """Parse raw records, quarantine rejects and upsert the accepted ones into ``table``.
 
-    The parsed records feed two writes, so they are kept on disk between them rather
-    than parsed twice. Returns the batch number written.
+    Rejects go to ``<quarantine_path>/_batch=<batch>``, replaced when the same batch is
+    loaded again. The parsed records feed two writes, so they are kept on disk between
+    them rather than parsed twice. Returns the batch number written.
     """
     table.ensure()
+    if batch_id is None:
+        batch_id = table.next_batch_id()
     parsed = parse_employee_records(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_parquet(quarantined(parsed), quarantine_path, mode="append")
+        write_batch(quarantined(parsed), quarantine_path, batch_id)
         accepted = loadable(parsed)
         if bounded:
             accepted = accepted.select(*[F.col(f).alias(f.upper()) for f in EMPLOYEE_FIELDS],

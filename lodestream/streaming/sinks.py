@@ -9,26 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lodestream.sinks.files import read_batches, write_batch
 from lodestream.sinks.keyed import KeyedTable
 from lodestream.sources.jdbc import write_jdbc
 from lodestream.streaming.runner import micro_batch, with_trigger
 
-BATCH = "_batch"
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", **options: str) -> None:
-    """Write one micro-batch as its own folder ``_batch=<id>``, replacing it on replay."""
-    df.write.mode("overwrite").format(fmt).options(**options).save(f"{path.rstrip('/')}/{BATCH}={batch_id}")
-
-
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Everything written by ``write_batch`` under ``path`` (with the ``_batch`` column)."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
 def check_table_columns(spark: SparkSession, table: str, columns: list[str]) -> None:
     """Fail when ``table`` exists with a column list other than ``columns``."""
     if spark.catalog.tableExists(table):
