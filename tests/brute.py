@@ -75,3 +75,28 @@ def jvm_space_split(text: str) -> list[str]:
     if set(text) == {" "}:
         return []
     return text.rstrip(" ").split(" ")
+
+
+def csv_sixth_field(record: str) -> tuple[bool, str | None]:
+    """Whether a CSV line has at least six fields, and its sixth field (empty as None)."""
+    line = record[:-1] if record.endswith("\r") else record
+    try:
+        rows = list(csv.reader(io.StringIO(line), strict=True))
+    except csv.Error:
+        return False, None
+    if len(rows) != 1 or len(rows[0]) < 6:
+        return False, None
+    return True, rows[0][5] or None
+
+
+def lenient(text: str | None) -> dt.date | None:
+    """January 1 of Y, plus (M - 1) months, plus (D - 1) days, for Y-M-D text."""
+    m = re.fullmatch(r"([0-9]+)-([0-9]+)-([0-9]+)", text or "")
+    if not m:
+        return None
+    y, mo, d = (int(g) for g in m.groups())
+    if not 1 <= y <= 9999:
+        return None
+    months = y * 12 + (mo - 1)
+    start = dt.date(months // 12, months % 12 + 1, 1)
+    return start + dt.timedelta(days=d - 1)

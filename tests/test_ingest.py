@@ -13,7 +13,7 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 from lodestream.plans import ingest
 from lodestream.schemas import EMPLOYEE_FILES
 from lodestream.sources.employee_records import invalid_records, parse_employee_records
-from tests.brute import record_reason
+from tests.brute import csv_sixth_field, lenient, padded_date, record_reason
 from tests.conftest import assert_same, duck_for
 
 T0 = dt.datetime(2026, 3, 1)
@@ -111,3 +111,31 @@ def test_parse_date_forms(spark, sf):
             assert lenient[k].hire_date == r.hire_date
             assert r.hire_text == r.hire_date.isoformat()
     assert any(r.hire_date is None and r.hire_text for r in strict.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parse_dates_match_python(spark, data_dir, scale):
+    folder = str(data_dir / scale)
+    rows = duck_for(folder).execute(
+        "SELECT file_path, line_no, record FROM employee_files WHERE format = 'csv'").fetchall()
+    strict, loose = [], []
+    for fp, ln, rec in rows:
+        ok, text = csv_sixth_field(rec)
+        if ok:
+            strict.append((fp, ln, text, dt.date.fromisoformat(text) if text and padded_date(text) else None))
+            loose.append((fp, ln, text, lenient(text)))
+    assert_same(ingest.run_parse_date(spark, folder), strict)
+    assert_same(ingest.run_parse_date_lenient(spark, folder), loose)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_files_to_table_holds_every_loadable_record(spark, data_dir, scale):
+    folder = str(data_dir / scale)
+    rows = duck_for(folder).execute("SELECT format, record FROM employee_files").fetchall()
+    expected = []
+    for fmt, rec in rows:
+        reason, fields = record_reason(fmt, rec)
+        if reason in (None, "bad_date"):
+            expected.append((int(fields["emp_no"]), *[fields[f] for f in
+                                                      ("birth_date", "first_name", "last_name", "gender", "hire_date")]))
+    assert_same(ingest.run_files_to_table(spark, folder), expected)

@@ -67,3 +67,17 @@ def test_tokens_and_udf(spark, folder):
     upper = [(i, r, None if t is None else t.upper()) for i, r, t in posts]
     from lodestream.plans import hr
     assert_same(hr.run_udf_column(spark, folder), upper)
+
+
+def test_udf_sql_last_names(spark, folder):
+    people = duck_for(folder).execute("SELECT emp_no, last_name FROM employees").fetchall()
+    from lodestream.plans import hr
+    assert_same(hr.run_udf_sql(spark, folder), [(e, None if n is None else n.upper()) for e, n in people])
+
+
+def test_preview_is_a_sample_of_the_input(spark, folder):
+    rows = [tuple(r) for r in streams_batch.run_preview(spark, folder).collect()]
+    assert len(rows) == 5
+    seqs = {r[0] for r in duck_for(folder).execute("SELECT seq FROM metric_lines").fetchall()}
+    assert all(r[0] in seqs for r in rows)
+    assert streams_batch.run_preview(spark, folder).columns == ["seq", "topic", "host", "arrived_at", "line"]
