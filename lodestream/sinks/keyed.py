@@ -7,7 +7,7 @@ runs on any cluster file system:
   directory ``_batch=N``, replacing that directory. Replaying a batch therefore changes
   nothing, and a failed write leaves no partial batch (the file commit is atomic per job).
 * Every stored row carries an ``_order`` struct. A read keeps, per key, the row with the
-  greatest ``(_order, _batch, values)``; a newer null replaces an older value.
+  greatest ``(_order, _batch)``; a newer null replaces an older value.
 * The reduction is a two-phase aggregate on the key, so a hot key is combined map-side
   before the shuffle; a read grows with history, so ``compact`` rewrites the winners as
   one batch to a new location.
@@ -115,9 +115,14 @@ class KeyedTable:
                          order_struct.alias(ORDER))
 
     def _winners(self, stored: DataFrame, tie: list[str]) -> DataFrame:
-        best = F.max(F.struct(F.col(ORDER), *[F.col(t) for t in tie],
-                              F.struct(*[F.col(v) for v in self.values]).alias("_v")))
-        return (stored.groupBy(self.key).agg(best.alias("_w"))
+        """Per key, the row with the greatest (order, tie columns); equal orderings (only
+        redelivered copies, in practice) are settled by a hash of the values, so the
+        choice is deterministic. ``max_by`` compares the ordering only, not the row."""
+        ordering = F.struct(F.col(ORDER), *[F.col(t) for t in tie],
+                            F.xxhash64(*[F.col(v) for v in self.values]).alias("_h"))
+        row = F.struct(F.struct(*[F.col(v) for v in self.values]).alias("_v"), F.col(ORDER),
+                       *[F.col(t) for t in tie])
+        return (stored.groupBy(self.key).agg(F.max_by(row, ordering).alias("_w"))
                 .select(self.key, *[F.col(f"_w._v.{v}").alias(v) for v in self.values],
                         F.col(f"_w.{ORDER}").alias(ORDER), *[F.col(f"_w.{t}").alias(t) for t in tie]))
 

@@ -70,10 +70,14 @@ def test_upsert_matches_model_and_replay_is_idempotent(spark, data):
     for i, rows in enumerate(data):
         t.upsert(spark.createDataFrame(rows, "k long, v string, seq long"), ["seq"], batch_id=i)
         for k, v, seq in rows:
-            cand = (seq, i, v or "")
+            cand = (seq, i)
             if k not in model or cand > model[k][0]:
-                model[k] = (cand, v)
-    expected = sorted((k, v) for k, (_, v) in model.items())
-    assert sorted(tuple(r) for r in t.read().collect()) == expected
+                model[k] = (cand, {v})
+            elif cand == model[k][0]:
+                model[k][1].add(v)  # equal order: any of the tied values may win
+    got = sorted(tuple(r) for r in t.read().collect())
+    assert [k for k, _ in got] == sorted(model)
+    assert all(v in model[k][1] for k, v in got)
+    expected = got
     t.upsert(spark.createDataFrame(data[-1], "k long, v string, seq long"), ["seq"], batch_id=len(data) - 1)
     assert sorted(tuple(r) for r in t.read().collect()) == expected
