@@ -9,6 +9,8 @@ DataFrame writes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,8 +24,8 @@ from lodestream.operators.posts import project_posts, track_keywords
 from lodestream.operators.text import count_tokens
 from lodestream.operators.vmstat import metrics_of, rejects_of, tag_vmstat
 from lodestream.schemas import STORED_POST, VMSTAT_COLUMNS, VMSTAT_LEGACY_COLUMNS
+from lodestream.sinks.files import BATCH
 from lodestream.sinks.keyed import KeyedTable
-from lodestream.sources.catalog import save_table
 from lodestream.streaming import sinks
 from lodestream.streaming.runner import micro_batch, with_trigger
 
@@ -223,12 +225,24 @@ def ingest_delimited(envelopes: DataFrame, table: str, checkpoint: str, buckets:
                      trigger: str | None = None) -> list[StreamingQuery]:
     """Parse ``id,name`` web log events into an ORC table bucketed by id.
 
-    Bucketed writes exist only for batch writers, so each micro-batch is appended from
-    ``foreachBatch`` (at-least-once: a batch retried after a failure may repeat).
+    The table is partitioned by micro-batch id (``_batch``) and each micro-batch
+    replaces its own partition with a static ``INSERT OVERWRITE``, so a batch replayed
+    after a failure rewrites the same rows: exactly-once, although the streaming
+    writers cannot write bucketed tables themselves. A table that exists with another
+    column list is an error.
     """
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        rows = env.parse_weblog(env.of_topic(batch, "weblog"))
-        save_table(rows, table, fmt="orc", mode="append", bucket_by=(buckets, ["id"]))
+    spark = envelopes.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT, name STRING, {BATCH} BIGINT) USING orc "
+              f"PARTITIONED BY ({BATCH}) CLUSTERED BY (id) INTO {buckets} BUCKETS")
+    sinks.check_table_columns(spark, table, ["id", "name", BATCH])
+    view = f"weblog_batch_{uuid.uuid4().hex[:12]}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        env.parse_weblog(env.of_topic(batch, "weblog")).createOrReplaceTempView(view)
+        batch.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH}={int(batch_id)}) SELECT id, name FROM {view}")
+        # The batch runs in a cloned session; drop the caller's cached file listing too.
+        spark.catalog.refreshTable(table)
 
     return [micro_batch(envelopes, write, checkpoint, trigger)]
 
