@@ -180,15 +180,23 @@ def stamp_ingest_time(envelopes: DataFrame, path: str, checkpoint: str, time_col
     return [sinks.append_files(stamped, path, checkpoint, trigger=trigger)]
 
 
-def archive_partitioned(envelopes: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> list[StreamingQuery]:
+def archive_partitioned(envelopes: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
+                        files_per_folder: int | None = None) -> list[StreamingQuery]:
     """File raw events into folders by topic and then day (yy-MM-dd, UTC) of event time.
 
-    Events without a readable time go to the null-day folder.
+    Events without a readable time go to the null-day folder. By default every task
+    writes its own files into each folder it touches (no shuffle). ``files_per_folder``
+    instead shuffles each batch on (topic, day, salt) with ``files_per_folder`` salt
+    values: at most that many files per folder and batch, and a hot folder (one topic
+    may carry a third of all events) is still written by that many tasks, not one.
     """
     event_time = epoch_millis_to_timestamp(env.header("timestamp"))
     day = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), event_time.cast("timestamp_ntz")),
                         "yy-MM-dd")
     rows = envelopes.select("event_id", env.header("topic").alias("topic"), day.alias("day"), "body")
+    if files_per_folder:
+        salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_folder))
+        rows = rows.repartition("topic", "day", salt)
     return [sinks.append_files(rows, path, checkpoint, trigger=trigger, partition_by=["topic", "day"])]
 
 
