@@ -31,9 +31,9 @@ def upper_column(c: Column | str) -> Column:
 
 def register_upper(spark: SparkSession, name: str = SQL_NAME) -> str:
     """Register the function for SQL under ``name`` (refusing built-in names)."""
-    builtin = {f.name.lower() for f in spark.catalog.listFunctions() if f.className
-               and f.className.startswith("org.apache.spark.sql.catalyst")}
-    if name.lower() in builtin:
-        raise ValueError(f"{name!r} is a built-in function; choose another name")
+    if spark.catalog.functionExists(name):
+        found = spark.catalog.getFunction(name)
+        if found.className and found.className.startswith("org.apache.spark.sql.catalyst"):
+            raise ValueError(f"{name!r} is a built-in function; choose another name")
     spark.udf.register(name, upper_text)
     return name
