@@ -7,6 +7,8 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from lodestream.plans import streams_batch
 from tests.brute import jvm_space_split
@@ -81,3 +83,19 @@ def test_preview_is_a_sample_of_the_input(spark, folder):
     seqs = {r[0] for r in duck_for(folder).execute("SELECT seq FROM metric_lines").fetchall()}
     assert all(r[0] in seqs for r in rows)
     assert streams_batch.run_preview(spark, folder).columns == ["seq", "topic", "host", "arrived_at", "line"]
+
+
+lines_strategy = st.lists(st.tuples(st.integers(0, 3), st.text(alphabet=" ab\t\r", max_size=8)), max_size=25)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines_strategy)
+def test_batch_counts_add_up_to_token_counts(spark, rows):
+    # made-up lines of blanks, tabs and carriage returns for the test
+    from lodestream.operators.text import count_tokens
+    df = spark.createDataFrame(rows, "batch int, value string")
+    got = Counter()
+    for r in count_tokens(df, "value", ["batch"]).collect():
+        got[(r.batch, r.word)] += r["count"]
+    expected = Counter((b, t) for b, line in rows for t in jvm_space_split(line))
+    assert got == expected
