@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestream.functions.keywords import TRACKED_PHRASES
+from lodestream.operators.posts import track_keywords
 from lodestream.schemas import ENVELOPES, POSTS, TOPIC_MESSAGE
 
 
@@ -78,3 +80,14 @@ def read_posts(spark: SparkSession, path: str, *, fmt: str = "parquet",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Social posts landed as Parquet or JSON Lines files with the post schema."""
     return _file_reader(spark, max_files_per_trigger).schema(POSTS).format(fmt).load(path)
+
+
+def read_tracked_posts(spark: SparkSession, path: str, phrases: list[str] | None = None, *,
+                       fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The post stream filtered to posts matching any tracked keyword or phrase.
+
+    Matching is done here, in the stream, rather than by the service that delivers the
+    posts, so the rule is the library's own (see ``functions.keywords``).
+    """
+    posts = read_posts(spark, path, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
+    return track_keywords(posts, phrases if phrases is not None else TRACKED_PHRASES)
