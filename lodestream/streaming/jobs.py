@@ -53,12 +53,12 @@ def vmstat_to_table(messages: DataFrame, table: str, checkpoint: str, rejects_pa
 
 def vmstat_to_jdbc(messages: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
                    rejects_path: str, columns: list[str] = VMSTAT_LEGACY_COLUMNS,
-                   trigger: str | None = None) -> list[StreamingQuery]:
+                   trigger: str | None = None, max_connections: int | None = None) -> list[StreamingQuery]:
     """Parse (by default 16-column) vmstat messages and append them to a SQL table."""
     tagged = _tag(messages, columns)
     q = sinks.append_jdbc(tagged, url, table, properties, checkpoint, trigger,
                           rejects=(lambda b: rejects_of(b, ["seq"]), rejects_path),
-                          transform=lambda b: metrics_of(b, (), columns))
+                          transform=lambda b: metrics_of(b, (), columns), max_connections=max_connections)
     return [q]
 
 
@@ -120,9 +120,11 @@ def posts_to_table(posts: DataFrame, table: str, checkpoint: str, phrases: list[
 
 
 def posts_to_jdbc(posts: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
-                  phrases: list[str] = TRACKED_PHRASES, trigger: str | None = None) -> list[StreamingQuery]:
+                  phrases: list[str] = TRACKED_PHRASES, trigger: str | None = None,
+                  max_connections: int | None = None) -> list[StreamingQuery]:
     """Append tracked posts to a SQL table (at-least-once)."""
-    return [sinks.append_jdbc(tracked_posts(posts, phrases), url, table, properties, checkpoint, trigger)]
+    return [sinks.append_jdbc(tracked_posts(posts, phrases), url, table, properties, checkpoint, trigger,
+                              max_connections=max_connections)]
 
 
 # Timestamps in JSON archives keep microseconds (the writer's default keeps milliseconds).

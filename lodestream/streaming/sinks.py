@@ -46,11 +46,13 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
 
 def append_jdbc(stream: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
                 trigger: str | None = None, rejects: tuple[Callable[[DataFrame], DataFrame], str] | None = None,
-                transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                transform: Callable[[DataFrame], DataFrame] | None = None,
+                max_connections: int | None = None) -> StreamingQuery:
     """Append each micro-batch to a SQL table (at-least-once: a retried batch may repeat).
 
     ``transform`` maps the batch to the rows to write; ``rejects`` is an optional
-    (selector, path) pair whose rows go to an idempotent per-batch folder.
+    (selector, path) pair whose rows go to an idempotent per-batch folder;
+    ``max_connections`` caps the writing tasks per batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +62,7 @@ def append_jdbc(stream: DataFrame, url: str, table: str, properties: dict[str, s
                 select_rejects, path = rejects
                 write_batch(select_rejects(batch), path, batch_id)
             rows = transform(batch) if transform else batch
-            write_jdbc(rows, url, table, properties, mode="append")
+            write_jdbc(rows, url, table, properties, mode="append", max_connections=max_connections)
         finally:
             batch.unpersist()
 
