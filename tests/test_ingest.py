@@ -139,3 +139,15 @@ def test_files_to_table_holds_every_loadable_record(spark, data_dir, scale):
             expected.append((int(fields["emp_no"]), *[fields[f] for f in
                                                       ("birth_date", "first_name", "last_name", "gender", "hire_date")]))
     assert_same(ingest.run_files_to_table(spark, folder), expected)
+
+
+def test_whole_table_replay_changes_nothing(spark, sf, tmp):
+    from lodestream.plans.tables import read_table
+    files = read_table(spark, sf, "employee_files")
+    table = ingest.employee_keyed_table(spark, f"{tmp}/t")
+    ingest.load_keyed(spark, files, table, f"{tmp}/q")
+    first = sorted(tuple(r) for r in table.read().collect())
+    ingest.load_keyed(spark, files, table, f"{tmp}/q")       # the same files again, as a new batch
+    ingest.load_keyed(spark, files, table, f"{tmp}/q", batch_id=0)  # and a replay of the first batch
+    assert sorted(tuple(r) for r in table.read().collect()) == first
+    assert table.batch_ids() == [0, 1]
