@@ -156,6 +156,13 @@ class KeyedTable:
         names = list(columns) if columns is not None else [f.name for f in self.schema.fields]
         return current.select(*names)
 
+    def register_view(self, name: str, columns: Sequence[str] | None = None) -> str:
+        """Name the current state as a session view, for SQL over the keyed table. The
+        view covers the batches present when it is registered (its file listing is
+        fixed then); register it again after later upserts."""
+        self.read(columns).createOrReplaceTempView(name)
+        return name
+
     def compact(self, target_path: str) -> KeyedTable:
         """Write the current state as batch 0 of a new table at ``target_path``."""
         current = self._winners(self.stored(), [BATCH]).drop(BATCH)

@@ -81,3 +81,13 @@ def test_upsert_matches_model_and_replay_is_idempotent(spark, data):
     expected = got
     t.upsert(spark.createDataFrame(data[-1], "k long, v string, seq long"), ["seq"], batch_id=len(data) - 1)
     assert sorted(tuple(r) for r in t.read().collect()) == expected
+
+
+def test_register_view_and_register_again(spark, tmp):
+    t = table(spark, f"{tmp}/t")
+    t.upsert(spark.createDataFrame([(1, "a", 1)], "k long, v string, seq long"), ["seq"])
+    t.register_view("keyed_view_test")
+    assert spark.sql("SELECT v FROM keyed_view_test WHERE k = 1").first().v == "a"
+    t.upsert(spark.createDataFrame([(1, "b", 2)], "k long, v string, seq long"), ["seq"])
+    t.register_view("keyed_view_test")
+    assert spark.sql("SELECT v FROM keyed_view_test WHERE k = 1").first().v == "b"
