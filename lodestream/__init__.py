@@ -14,6 +14,7 @@ Layout:
     operators/  DataFrame -> DataFrame transformations, joins and aggregates
     streaming/  stream sources, micro-batch runners and stream sinks / routes
     plans/      end-to-end jobs over a directory of Parquet tables
+    __main__    ``python -m lodestream``: run a batch job from the command line
 """
 
 __version__ = "0.1.0"
