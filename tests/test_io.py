@@ -175,3 +175,11 @@ def test_filters(spark):
     other = spark.createDataFrame([(2, "x")], "emp_no long, t string").alias("o")
     joined = df.alias("s").join(other, F.col("s.emp_no") == F.col("o.emp_no"))
     assert filter_expr(joined, "s.salary > 70000").count() == 1
+
+
+def test_scan_text_line_ends(spark, tmp):
+    with open(f"{tmp}/a.txt", "w", newline="") as fh:
+        fh.write("one\r\n\ntwo \tx\nthree|four")
+    assert [r.value for r in sources.scan_text(spark, f"{tmp}/a.txt").collect()] == ["one", "", "two \tx", "three|four"]
+    assert [r.value for r in sources.scan_text(spark, f"{tmp}/a.txt", line_sep="|").collect()][-1] == "four"
+    assert sources.scan_text(spark, f"{tmp}/a.txt", whole_text=True).count() == 1
