@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestream.llm.common import id_remainder
@@ -141,6 +141,42 @@ def fit_language_model(labelled: DataFrame, *, max_docs: int = 4000) -> ByteConv
     return train_network([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
+def language_of(model: ByteConvNet | None) -> Column:
+    """Struct of ``lang_pred`` and ``score`` for the column ``text``."""
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, letters in batches:
+            langs, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            if model is not None:
+                for i, share in _vote(model, texts, letters):
+                    langs[i], scores[i] = model.labels[int(share.argmax())], min(1.0, float(share.max()))
+            yield pd.DataFrame({"lang_pred": langs, "score": scores})
+
+    # Declared non-deterministic so that a filter on the result doesn't score texts twice.
+    scored = F.pandas_udf(score, "lang_pred string, score double").asNondeterministic()
+    return scored("text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+
+
+def _vote(model: ByteConvNet, texts: pd.Series, letters: pd.Series, batch: int = 64) -> Iterator[tuple[int, np.ndarray]]:
+    """Class shares of every text that has letters, from the mean logits of its windows."""
+    rows = np.flatnonzero(letters.to_numpy(dtype=bool))
+    sums, counts = np.zeros((len(texts), len(model.labels))), np.ones(len(texts))
+    held: list[np.ndarray] = []
+    owners: list[int] = []
+    for i in rows:
+        windows = cut_windows(texts.iloc[i], model.window)
+        counts[i] = len(windows)
+        for start in range(0, len(windows), batch):
+            held.append(windows[start:start + batch])
+            owners += [i] * len(held[-1])
+            if len(owners) >= batch:
+                np.add.at(sums, owners, model.logits(np.concatenate(held)))
+                held, owners = [], []
+    if owners:
+        np.add.at(sums, owners, model.logits(np.concatenate(held)))
+    shares = _softmax(sums / counts[:, None])
+    yield from ((i, shares[i]) for i in rows)
+
+
 def predict_language(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
     """``doc_id, text`` -> ``doc_id, lang_pred, score`` for every row.
 
@@ -149,44 +185,17 @@ def predict_language(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
     there is no model get ``und`` and score 0. Repeated rows and ids are scored row by row;
     other columns of ``docs`` are ignored.
     """
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            langs, scores = [UNDETERMINED] * len(batch), np.zeros(len(batch))
-            held: list[np.ndarray] = []
-            owners: list[int] = []
-            sums = np.zeros((len(batch), len(model.labels) if model else 1))
-            known = np.zeros(len(batch), dtype=bool)
-
-            def flush() -> None:
-                if owners:
-                    logits = model.logits(np.concatenate(held))
-                    np.add.at(sums, np.repeat(owners, [len(h) for h in held]), logits)
-                    held.clear()
-                    owners.clear()
-
-            for i, (text, letters) in enumerate(zip(batch["text"], batch["letters"], strict=True)):
-                if not letters or model is None:
-                    continue
-                known[i] = True
-                windows = cut_windows(text, model.window)
-                for start in range(0, len(windows), 64):
-                    held.append(windows[start:start + 64])
-                    owners.append(i)
-                    if sum(map(len, held)) >= 64:
-                        flush()
-            flush()
-            if known.any():
-                count = np.array([max(1, -(-len(t.encode("utf-8", "replace")) // model.window)) if k else 1
-                                  for t, k in zip(batch["text"], known, strict=True)])
-                share = _softmax(sums / count[:, None])
-                for i in np.flatnonzero(known):
-                    langs[i] = model.labels[int(share[i].argmax())]
-                    scores[i] = min(1.0, float(share[i].max()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": langs, "score": scores})
-
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    return docs.select(F.col("doc_id").cast("long"), "text", letters).mapInPandas(
-        score, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", language_of(model).alias("found")).select("doc_id", "found.*")
+
+
+def keep_known_languages(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
+    """The rows of ``docs`` whose language is found, with their own columns; a null ``lang``
+    is filled in. Texts without a letter go."""
+    lang = F.coalesce("row.lang", "found.lang_pred")
+    return (docs.select("text", F.struct(*docs.columns).alias("row"))
+            .select("row", language_of(model).alias("found"))
+            .where(F.col("found.lang_pred") != UNDETERMINED)
+            .select(*[lang.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns]))
 
 
 def run_language(spark: SparkSession, tables: str) -> DataFrame:
