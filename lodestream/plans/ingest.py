@@ -50,8 +50,8 @@ def load_keyed(spark: SparkSession, files: DataFrame, table: KeyedTable, quarant
                bounded: bool = False, batch_id: int | None = None) -> int:
     """Parse raw records, quarantine rejects and upsert the accepted ones into ``table``.
 
-    Rejects go to ``<quarantine_path>/_batch=<batch>``, replaced when the same batch is
-    loaded again. The parsed records feed two writes, so they are kept on disk between
+    Rejects go to ``<quarantine_path>/_batch=<batch>``; loading the same batch again changes
+    nothing. The parsed records feed two writes, so they are kept on disk between
     them rather than parsed twice. Returns the batch number written.
     """
     table.ensure()
@@ -59,7 +59,6 @@ def load_keyed(spark: SparkSession, files: DataFrame, table: KeyedTable, quarant
         batch_id = table.next_batch_id()
     parsed = parse_employee_records(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_batch(quarantined(parsed), quarantine_path, batch_id)
         accepted = loadable(parsed)
         if bounded:
             accepted = accepted.select(*[F.col(f).alias(f.upper()) for f in EMPLOYEE_FIELDS],
@@ -67,7 +66,9 @@ def load_keyed(spark: SparkSession, files: DataFrame, table: KeyedTable, quarant
             guard = bounded_guard("EMP_NO", BOUNDED_MAX_LENGTH)
         else:
             guard = None
-        return table.upsert(accepted, LOAD_ORDER_COLUMNS, batch_id=batch_id, guard=guard)
+        table.upsert(accepted, LOAD_ORDER_COLUMNS, batch_id=batch_id, guard=guard)
+        write_batch(quarantined(parsed), quarantine_path, batch_id)
+        return batch_id
     finally:
         parsed.unpersist()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodestream.sinks.batches import publish_folder
 from lodestream.sources.files import AVRO, CSV_OPTIONS
 
 
@@ -72,8 +73,8 @@ BATCH = "_batch"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", **options: str) -> None:
-    """Write one micro-batch as its own folder ``_batch=<id>``, replacing it on replay."""
-    df.write.mode("overwrite").format(fmt).options(**options).save(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+    """Write one batch as its own folder ``_batch=<id>``; a replay changes nothing."""
+    publish_folder(df, path, f"{BATCH}={batch_id}", fmt, **options)
 
 
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:

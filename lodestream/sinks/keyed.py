@@ -4,8 +4,8 @@ This stands in for a key-value store (upserts by primary key) with plain files,
 runs on any cluster file system:
 
 * Each write (a batch) is reduced to one row per key and stored as its own partition
-  directory ``_batch=N``, replacing that directory. Replaying a batch therefore changes
-  nothing, and a failed write leaves no partial batch (the file commit is atomic per job).
+  directory ``_batch=N``, which appears when it is complete and never changes afterwards.
+  Replaying a batch therefore changes nothing, and neither does a write that fails.
 * Every stored row carries an ``_order`` struct. A read keeps, per key, the row with the
   greatest ``(_order, _batch)``; a newer null replaces an older value.
 * The reduction is a two-phase aggregate on the key, so a hot key is combined map-side
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lodestream.session import path_exists
+from lodestream.sinks.batches import STREAM_NUMBERS, publish_folder
 
 BATCH = "_batch"
 ORDER = "_order"
@@ -101,7 +102,7 @@ class KeyedTable:
         return sorted(ids)
 
     def next_batch_id(self) -> int:
-        ids = [i for i in self.batch_ids() if i >= 0]
+        ids = [i for i in self.batch_ids() if 0 <= i < STREAM_NUMBERS]
         return (max(ids) + 1) if ids else 0
 
     def _with_order(self, df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -132,7 +133,8 @@ class KeyedTable:
 
     def upsert(self, df: DataFrame, order: Sequence[Column | str], batch_id: int | None = None,
                guard: Callable[[DataFrame], DataFrame] | None = None) -> int:
-        """Write ``df`` as batch ``batch_id`` (next free number when None); return it.
+        """Write ``df`` as batch ``batch_id`` (next free number when None); return it. A batch
+        that is there already stays as it is.
 
         ``guard`` may wrap the reduced rows in checks (``raise_error``) that fail the
         write before any file is committed.
@@ -143,7 +145,7 @@ class KeyedTable:
         reduced = self.reduce_batch(df, order)
         if guard is not None:
             reduced = guard(reduced)
-        reduced.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        publish_folder(reduced, self.path, f"{BATCH}={batch_id}")
         return batch_id
 
     def stored(self) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,7 @@ from lodestream.operators.posts import project_posts, track_keywords
 from lodestream.operators.text import count_tokens
 from lodestream.operators.vmstat import metrics_of, rejects_of, tag_vmstat
 from lodestream.schemas import STORED_POST, VMSTAT_COLUMNS, VMSTAT_LEGACY_COLUMNS
+from lodestream.sinks.batches import append_batch, stream_batch
 from lodestream.sinks.files import BATCH
 from lodestream.sinks.keyed import KeyedTable
 from lodestream.streaming import sinks
@@ -38,17 +40,26 @@ def _tag(messages: DataFrame, columns: list[str]) -> DataFrame:
 
 def vmstat_to_table(messages: DataFrame, table: str, checkpoint: str, rejects_path: str,
                     columns: list[str] = VMSTAT_COLUMNS, trigger: str | None = None) -> list[StreamingQuery]:
-    """Parse vmstat messages and append them to a managed ORC table; rejects to files.
+    """Parse vmstat messages and append them to a managed ORC table; lines of the wrong shape
+    (with seq and line) go to Parquet files under ``rejects_path``.
 
-    Two exactly-once queries share the source: the metric rows go to the table, lines
-    of the wrong shape (with seq and line) to Parquet files under ``rejects_path``.
+    Each micro-batch is parsed once and reaches both outputs exactly once.
     """
     tagged = _tag(messages, columns)
-    metrics = metrics_of(tagged, (), columns)
-    rejects = rejects_of(tagged, ["seq"])
-    q1 = sinks.append_table(metrics, table, f"{checkpoint}/metrics", fmt="orc", trigger=trigger)
-    q2 = sinks.append_files(rejects, rejects_path, f"{checkpoint}/rejects", trigger=trigger)
-    return [q1, q2]
+    spark = messages.sparkSession
+    folder = sinks.table_folder(spark, table, metrics_of(tagged, (), columns).schema, "orc")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        number = stream_batch(checkpoint, batch_id)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_batch(rejects_of(batch, ["seq"]), rejects_path, number)
+            append_batch(metrics_of(batch, (), columns), folder, number, "orc")
+        finally:
+            batch.unpersist()
+        spark.catalog.refreshTable(table)
+
+    return [micro_batch(tagged, write, checkpoint, trigger)]
 
 
 def vmstat_to_jdbc(messages: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
@@ -73,11 +84,11 @@ def vmstat_keyed_table(spark, path: str, key: str = "cache") -> KeyedTable:
 
 
 def vmstat_to_keyed(messages: DataFrame, table: KeyedTable, checkpoint: str, rejects_path: str,
-                    trigger: str | None = None, batch_offset: int = 0) -> list[StreamingQuery]:
+                    trigger: str | None = None) -> list[StreamingQuery]:
     """Upsert parsed vmstat messages by key: the greater seq wins (samples with equal
     readings overwrite each other); rejects to per-batch files."""
     tagged = _tag(messages, VMSTAT_COLUMNS)
-    q = sinks.upsert_stream(tagged, table, ["seq"], checkpoint, trigger, batch_offset,
+    q = sinks.upsert_stream(tagged, table, ["seq"], checkpoint, trigger,
                             transform=lambda b: metrics_of(b, ["seq"]),
                             rejects=(lambda b: rejects_of(b, ["seq"]), rejects_path))
     return [q]
@@ -139,12 +150,12 @@ def posts_keyed_table(spark, path: str) -> KeyedTable:
 
 
 def posts_to_keyed(posts: DataFrame, table: KeyedTable, checkpoint: str, phrases: list[str] = TRACKED_PHRASES,
-                   trigger: str | None = None, batch_offset: int = 0, guard=None) -> list[StreamingQuery]:
+                   trigger: str | None = None, guard=None) -> list[StreamingQuery]:
     """Upsert tracked posts by tweet_id; a later arrival replaces the earlier one."""
     rows = track_keywords(posts, phrases).select(
         "tweet_id", F.col("text").alias("tweet"), classic_timestamp("created_at").alias("created_at"),
         "received_at")
-    return [sinks.upsert_stream(rows, table, ["received_at"], checkpoint, trigger, batch_offset, guard=guard)]
+    return [sinks.upsert_stream(rows, table, ["received_at"], checkpoint, trigger, guard=guard)]
 
 
 def posts_to_archive(posts: DataFrame, path: str, checkpoint: str, phrases: list[str] = TRACKED_PHRASES,
@@ -235,11 +246,10 @@ def ingest_delimited(envelopes: DataFrame, table: str, checkpoint: str, buckets:
                      trigger: str | None = None) -> list[StreamingQuery]:
     """Parse ``id,name`` web log events into an ORC table bucketed by id.
 
-    The table is partitioned by micro-batch id (``_batch``) and each micro-batch
-    replaces its own partition with a static ``INSERT OVERWRITE``, so a batch replayed
-    after a failure rewrites the same rows: exactly-once, although the streaming
-    writers cannot write bucketed tables themselves. A table that exists with another
-    column list is an error.
+    The table is partitioned by the number of the stream's micro-batch (``_batch``), so a
+    batch replayed after a failure rewrites its own partition only: exactly-once, although
+    the streaming writers cannot write bucketed tables themselves. Other streams add to the
+    table. A table that exists with another column list is an error.
     """
     spark = envelopes.sparkSession
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT, name STRING, {BATCH} BIGINT) USING orc "
@@ -250,7 +260,7 @@ def ingest_delimited(envelopes: DataFrame, table: str, checkpoint: str, buckets:
     def write(batch: DataFrame, batch_id: int) -> None:
         env.parse_weblog(env.of_topic(batch, "weblog")).createOrReplaceTempView(view)
         batch.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH}={int(batch_id)}) SELECT id, name FROM {view}")
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH}={stream_batch(checkpoint, batch_id)}) SELECT id, name FROM {view}")
         # The batch runs in a cloned session; drop the caller's cached file listing too.
         spark.catalog.refreshTable(table)
 
@@ -268,10 +278,10 @@ def raw_events_table(spark, path: str) -> KeyedTable:
 
 
 def store_raw_events(envelopes: DataFrame, table: KeyedTable, checkpoint: str, topic: str = "transactions",
-                     trigger: str | None = None, batch_offset: int = 0) -> list[StreamingQuery]:
+                     trigger: str | None = None) -> list[StreamingQuery]:
     """Store transaction bodies under their stream position, split into fields."""
     rows = env.split_transaction(env.of_topic(envelopes, topic))
-    return [sinks.upsert_stream(rows, table, ["row_key"], checkpoint, trigger, batch_offset)]
+    return [sinks.upsert_stream(rows, table, ["row_key"], checkpoint, trigger)]
 
 
 def split_sinks(envelopes: DataFrame, paths: dict[int, str], checkpoint: str, route: Column | None = None,

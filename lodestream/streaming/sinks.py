@@ -8,11 +8,14 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from lodestream.sinks.batches import append_batch, stream_batch
 from lodestream.sinks.files import write_batch
 from lodestream.sinks.keyed import KeyedTable
 from lodestream.sources.jdbc import write_jdbc
-from lodestream.streaming.runner import micro_batch, with_trigger
+from lodestream.streaming.runner import micro_batch
+
 
 def check_table_columns(spark: SparkSession, table: str, columns: list[str]) -> None:
     """Fail when ``table`` exists with a column list other than ``columns``."""
@@ -22,26 +25,42 @@ def check_table_columns(spark: SparkSession, table: str, columns: list[str]) ->
             raise ValueError(f"table {table} has columns {existing}, the stream has {columns}")
 
 
+def table_folder(spark: SparkSession, table: str, schema: StructType, fmt: str) -> str:
+    """Folder of the managed ``table``, which is created if it is absent. A table that exists
+    with another column list is an error."""
+    check_table_columns(spark, table, schema.fieldNames())
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, source=fmt, schema=schema)
+    described = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'")
+    return described.first()["data_type"]
+
+
 def append_table(stream: DataFrame, table: str, checkpoint: str, fmt: str = "orc",
                  trigger: str | None = None) -> StreamingQuery:
-    """Append each micro-batch to a managed catalog table (exactly-once with the checkpoint).
+    """Append each micro-batch to a managed catalog table, exactly once.
 
-    A table that exists with another column list is an error.
+    The table stays an ordinary one: batch jobs and other streams may append to it too. A
+    table that exists with another column list is an error.
     """
-    check_table_columns(stream.sparkSession, table, stream.columns)
-    writer = stream.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
-    return with_trigger(writer, trigger).toTable(table)
+    spark = stream.sparkSession
+    folder = table_folder(spark, table, stream.schema, fmt)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, folder, stream_batch(checkpoint, batch_id), fmt)
+        spark.catalog.refreshTable(table)
+
+    return micro_batch(stream, write, checkpoint, trigger)
 
 
 def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                  trigger: str | None = None, partition_by: list[str] | None = None,
                  options: dict[str, str] | None = None) -> StreamingQuery:
-    """Append each micro-batch as files under ``path`` (exactly-once with the checkpoint)."""
-    writer = (stream.writeStream.format(fmt).option("checkpointLocation", checkpoint)
-              .option("path", path).options(**(options or {})).outputMode("append"))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return with_trigger(writer, trigger).start()
+    """Append each micro-batch as files under ``path``, exactly once; others may add files too."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, path, stream_batch(checkpoint, batch_id), fmt, partition_by, **(options or {}))
+
+    return micro_batch(stream, write, checkpoint, trigger)
 
 
 def append_jdbc(stream: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
@@ -60,7 +79,7 @@ def append_jdbc(stream: DataFrame, url: str, table: str, properties: dict[str, s
         try:
             if rejects is not None:
                 select_rejects, path = rejects
-                write_batch(select_rejects(batch), path, batch_id)
+                write_batch(select_rejects(batch), path, stream_batch(checkpoint, batch_id))
             rows = transform(batch) if transform else batch
             write_jdbc(rows, url, table, properties, mode="append", max_connections=max_connections)
         finally:
@@ -70,14 +89,14 @@ def append_jdbc(stream: DataFrame, url: str, table: str, properties: dict[str, s
 
 
 def upsert_stream(stream: DataFrame, table: KeyedTable, order: list[Column | str], checkpoint: str,
-                  trigger: str | None = None, batch_offset: int = 0,
+                  trigger: str | None = None,
                   transform: Callable[[DataFrame], DataFrame] | None = None,
                   rejects: tuple[Callable[[DataFrame], DataFrame], str] | None = None,
                   guard: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Upsert each micro-batch into a keyed table, as batch ``batch_offset + batch_id``.
+    """Upsert each micro-batch into a keyed table, as a batch of this stream's own.
 
-    A replayed micro-batch rewrites the same keyed batch, so it changes nothing. Give a
-    new checkpoint a ``batch_offset`` above the table's existing batches.
+    A replayed micro-batch changes nothing, and a stream with a new checkpoint adds to what
+    earlier streams and loads have written.
     """
     table.ensure()
 
@@ -86,9 +105,9 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, order: list[Column | str
         try:
             if rejects is not None:
                 select_rejects, path = rejects
-                write_batch(select_rejects(batch), path, batch_id)
+                write_batch(select_rejects(batch), path, stream_batch(checkpoint, batch_id))
             rows = transform(batch) if transform else batch
-            table.upsert(rows, order, batch_id=batch_offset + batch_id, guard=guard)
+            table.upsert(rows, order, batch_id=stream_batch(checkpoint, batch_id), guard=guard)
         finally:
             batch.unpersist()
 
@@ -103,7 +122,7 @@ def batches_to_files(stream: DataFrame, path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         if skip_empty and batch.isEmpty():
             return
-        write_batch(compute(batch, batch_id), path, batch_id)
+        write_batch(compute(batch, batch_id), path, stream_batch(checkpoint, batch_id))
 
     return micro_batch(stream, write, checkpoint, trigger)
 
@@ -121,7 +140,7 @@ def split_sinks(stream: DataFrame, route: Column, sinks: dict[int, str], checkpo
             if stray:
                 raise ValueError("route gave a sink number with no sink")
             for n, path in sinks.items():
-                write_batch(routed.where(F.col("_sink") == n).drop("_sink"), path, batch_id)
+                write_batch(routed.where(F.col("_sink") == n).drop("_sink"), path, stream_batch(checkpoint, batch_id))
         finally:
             routed.unpersist()
 
