@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 PADDED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Three unsigned decimal numbers joined by hyphens, any number of digits.
 LOOSE_DATE = r"^([0-9]+)-([0-9]+)-([0-9]+)\z"
+# 0001-01-01 and 9999-12-31 as days since 1970-01-01: what dates and timestamps can hold.
+DATE_DAYS = (-719_162, 2_932_896)
+DAY_MILLIS = 86_400_000
 
 
 def _col(c: Column | str) -> Column:
@@ -34,15 +37,17 @@ def lenient_date(c: Column | str) -> Column:
     """Y-M-D text read leniently: January 1 of Y, plus (M - 1) months, plus (D - 1) days.
 
     Out-of-range months and days roll over (``2016-02-30`` is 2016-03-01, ``2016-13-01``
-    is 2017-01-01) and padding is optional (``2016-5-1``). Any other text gives null.
+    is 2017-01-01, ``0000-13-01`` is 0001-01-01) and numbers have any number of digits. Any
+    other text, and a result outside the years 1 to 9999 that a date can hold, gives null.
     """
     col = _col(c)
-    y = (F.regexp_extract(col, LOOSE_DATE, 1)).try_cast("int")
-    m = (F.regexp_extract(col, LOOSE_DATE, 2)).try_cast("int")
-    d = (F.regexp_extract(col, LOOSE_DATE, 3)).try_cast("int")
-    ok = col.rlike(LOOSE_DATE) & y.between(1, 9999) & m.isNotNull() & d.isNotNull()
-    start = F.make_date(F.when(ok, y), F.lit(1), F.lit(1))
-    return F.when(ok, F.date_add(F.add_months(start, m - 1), d - 1))
+    y, m, d = (F.regexp_extract(col, LOOSE_DATE, i).try_cast("bigint") for i in (1, 2, 3))
+    # Anything above these bounds ends after the year 9999.
+    ok = col.rlike(LOOSE_DATE) & y.between(0, 10_000) & m.between(0, 121_000) & d.between(0, 4_000_000)
+    months = F.when(ok, y * 12 + m - 1)
+    start = F.make_date(F.floor(months / 12).cast("int"), (F.pmod(months, F.lit(12)) + 1).cast("int"), F.lit(1))
+    day = F.unix_date(start).cast("bigint") + d - 1
+    return F.when(day.between(*DATE_DAYS), F.date_from_unix_date(day.cast("int")))
 
 
 def classic_timestamp(c: Column | str) -> Column:
@@ -56,9 +61,12 @@ def classic_timestamp(c: Column | str) -> Column:
 
 
 def epoch_millis_to_timestamp(c: Column | str) -> Column:
-    """Epoch-milliseconds text to a timestamp; null when missing or not an integer."""
+    """Epoch-milliseconds text to a timestamp; null when missing, not an integer, or outside
+    the years 1 to 9999."""
     col = F.trim(_col(c))
-    return F.when(col.rlike(r"^[+-]?[0-9]+\z"), F.timestamp_millis((col).try_cast("bigint")))
+    millis = F.when(col.rlike(r"^[+-]?[0-9]+\z"), col.try_cast("bigint"))
+    first, last = DATE_DAYS
+    return F.when(millis.between(first * DAY_MILLIS, (last + 1) * DAY_MILLIS - 1), F.timestamp_millis(millis))
 
 
 def floor_to_minutes(c: Column | str, minutes: int) -> Column:

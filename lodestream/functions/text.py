@@ -57,9 +57,26 @@ def whitespace_tokens(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(r"\S+"), 0)
 
 
+def _outside_utf8() -> str:
+    """Pattern of the bytes, as Latin-1 letters, that belong to no valid UTF-8 sequence."""
+    more = "[\\x80-\\xBF]"
+    sequences = [["[\\xC2-\\xDF]", more], ["\\xE0", "[\\xA0-\\xBF]", more], ["[\\xE1-\\xEC\\xEE\\xEF]", more, more],
+                 ["\\xED", "[\\x80-\\x9F]", more], ["\\xF0", "[\\x90-\\xBF]", more, more],
+                 ["[\\xF1-\\xF3]", more, more, more], ["\\xF4", "[\\x80-\\x8F]", more, more]]
+    valid = [f"(?<={''.join(s[:i])}){s[i]}(?={''.join(s[i + 1:])})" for s in sequences for i in range(len(s))]
+    return f"(?!{'|'.join(valid)})[\\x80-\\xFF]"
+
+
+OUTSIDE_UTF8 = _outside_utf8()
+
+
 def decode_utf8(c: Column | str) -> Column:
-    """Bytes to text as UTF-8; invalid bytes become U+FFFD, so decoding never fails."""
-    return F.make_valid_utf8(_col(c).cast("string"))
+    """Bytes to text as UTF-8; every byte outside a valid sequence becomes one U+FFFD."""
+    text = _col(c).cast("string")
+    letters = F.decode(_col(c).cast("binary"), "ISO-8859-1")
+    # The three bytes of U+FFFD, written as Latin-1 letters too.
+    mended = F.encode(F.regexp_replace(letters, OUTSIDE_UTF8, "\u00ef\u00bf\u00bd"), "ISO-8859-1")
+    return F.when(F.is_valid_utf8(text), text).otherwise(mended.cast("string"))
 
 
 def contains_any(c: Column | str, markers: list[str]) -> Column:

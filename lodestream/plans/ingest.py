@@ -90,10 +90,12 @@ def run_files_to_keyed_bounded(spark: SparkSession, root: str, target: str | Non
 
 
 def run_keyed_read_strings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Read all columns of the bounded keyed table back as text, nulls as ''."""
+    """Read all columns of the bounded keyed table back as text, nulls as ''. Only a table
+    without any batch is loaded first."""
     target = target or new_work_dir(spark, "employees-bounded")
     table = bounded_keyed_table(spark, f"{target}/table")
-    load_keyed(spark, read_table(spark, root, "employee_files"), table, f"{target}/quarantine", bounded=True)
+    if not table.batch_ids():
+        load_keyed(spark, read_table(spark, root, "employee_files"), table, f"{target}/quarantine", bounded=True)
     return stringify_fill(table.read([f.name for f in BOUNDED.fields]))
 
 

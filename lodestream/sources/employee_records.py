@@ -23,14 +23,17 @@ from lodestream.operators.transforms import compute_once
 from lodestream.schemas import EMPLOYEE_FIELDS
 
 TEXT_SCHEMA = ", ".join(f"{f} string" for f in EMPLOYEE_FIELDS)
+JSON_FIELDS = ", ".join(f"{f}: string" for f in EMPLOYEE_FIELDS)
 CORRUPT = "_corrupt_record"
 
 # One CSV field: quoted (doubled quotes inside), unquoted (no comma, not starting with
 # a quote) or empty. A complete record is exactly six of them.
-CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",][^,]*|)'
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
 CSV_SIX_FIELDS = rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{5}}\z"
 # An XML record is exactly one employee element.
-XML_ELEMENT = r"^\s*<employee(?:\s[^>]*)?>.*</employee>\s*\z"
+XML_ELEMENT = r"(?s)^\s*<employee(?:\s[^>]*)?>.*</employee>\s*\z"
+XML_EMPTY_ELEMENT = r"^\s*<employee(?:\s[^>]*)?/>\s*\z"
+XML_START = r"<employee[\s/>]"
 BASE10 = r"^[+-]?[0-9]+\z"
 
 REASONS = ("malformed", "bad_emp_no", "bad_date")
@@ -61,19 +64,24 @@ def parse_employee_records(files: DataFrame, record: str = "record", fmt: str =
     parsed = lines.select(
         *keep, "_line",
         F.when(kind == "csv", F.from_csv(line, TEXT_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})).alias("_csv"),
-        F.when(kind == "json", F.from_json(line, f"{TEXT_SCHEMA}, {CORRUPT} string")).alias("_json"),
+        # Read as the only element of an array: text after the object makes it malformed.
+        F.when(kind == "json", F.from_json(F.concat(F.lit("["), line, F.lit("]")),
+                                           f"array<struct<{JSON_FIELDS}>>")).alias("_array"),
         F.when(kind == "xml", F.from_xml(line, f"{TEXT_SCHEMA}, {CORRUPT} string",
                                          {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"})).alias("_xml"))
 
+    parsed = parsed.withColumn("_json", F.when(F.size("_array") == 1, F.get("_array", F.lit(0))))
+
     def field(name: str) -> Column:
         return (F.when(kind == "csv", F.col(f"_csv.{name}"))
                 .when(kind == "json", F.col(f"_json.{name}"))
                 .when(kind == "xml", F.nullif(F.col(f"_xml.{name}"), F.lit(""))))
 
     complete = (F.when(kind == "csv", line.rlike(CSV_SIX_FIELDS))
-                .when(kind == "json", F.col("_json").isNotNull() & F.col(f"_json.{CORRUPT}").isNull())
-                .when(kind == "xml", line.rlike(XML_ELEMENT) & F.col("_xml").isNotNull()
-                      & F.col(f"_xml.{CORRUPT}").isNull()))
+                .when(kind == "json", F.col("_json").isNotNull())
+                .when(kind == "xml", line.rlike(XML_EMPTY_ELEMENT) | (
+                    line.rlike(XML_ELEMENT) & (F.regexp_count(line, F.lit(XML_START)) == 1)
+                    & F.col("_xml").isNotNull() & F.col(f"_xml.{CORRUPT}").isNull())))
     unified = {f: field(f) for f in EMPLOYEE_FIELDS}
     unified["_complete"] = F.coalesce(complete, F.lit(False))
     fields = compute_once(parsed.select(*keep, "_line", "_csv", "_json", "_xml"), unified)

@@ -181,7 +181,7 @@ def envelope_word_count(envelopes: DataFrame, path: str, checkpoint: str, label:
 
 def ingest_directory(lines: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> list[StreamingQuery]:
     """Lines of newly landed files tagged with their file's base name: (file, line)."""
-    tagged = lines.select("file", F.make_valid_utf8("value").alias("line"))
+    tagged = lines.select("file", decode_utf8("value").alias("line"))
     return [sinks.append_files(tagged, path, checkpoint, trigger=trigger)]
 
 

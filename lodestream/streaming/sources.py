@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lodestream.functions.keywords import TRACKED_PHRASES
 from lodestream.operators.posts import track_keywords
 from lodestream.schemas import ENVELOPES, POSTS, TOPIC_MESSAGE
+from lodestream.sources.files import without_return
 
 
 def _file_reader(spark: SparkSession, max_files_per_trigger: int | None):
@@ -51,10 +52,9 @@ def read_lines(spark: SparkSession, path: str | None = None, *, source: str = "f
     file as ``file``."""
     if source == "socket":
         return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
-    lines = _file_reader(spark, max_files_per_trigger).text(path)
-    if with_file:
-        lines = lines.select(F.col("_metadata.file_name").alias("file"), "value")
-    return lines
+    lines = _file_reader(spark, max_files_per_trigger).option("lineSep", "\n").text(path)
+    file = [F.col("_metadata.file_name").alias("file")] if with_file else []
+    return lines.select(*file, without_return("value"))
 
 
 def read_envelopes(spark: SparkSession, path: str | None = None, *, source: str = "files",

@@ -95,8 +95,11 @@ def lenient(text: str | None) -> dt.date | None:
     if not m:
         return None
     y, mo, d = (int(g) for g in m.groups())
-    if not 1 <= y <= 9999:
+    # Count from the year 400 on: the calendar repeats every 400 years of 146097 days.
+    months = (y + 400) * 12 + (mo - 1)
+    if months // 12 > 10_400:
         return None
-    months = y * 12 + (mo - 1)
-    start = dt.date(months // 12, months % 12 + 1, 1)
-    return start + dt.timedelta(days=d - 1)
+    cycles, year = divmod(months // 12, 400)
+    start = dt.date(400 + year, months % 12 + 1, 1).toordinal() + (cycles - 2) * 146_097
+    day = start + d - 1
+    return dt.date.fromordinal(day) if 1 <= day <= dt.date.max.toordinal() else None
