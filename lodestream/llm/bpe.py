@@ -21,7 +21,7 @@ from lodestream.llm.pieces import PIECES, SPLIT_PATTERN, load_ranks, sure_units,
 from lodestream.plans.tables import read_table
 
 CHUNK, OVERLAP = 20_000, 500
-MAX_CACHED_UNITS = 400_000
+MAX_CACHED_UNITS = 150_000
 ENCODED = "doc_id long, ids binary"
 
 

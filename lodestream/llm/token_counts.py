@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lodestream.llm.pieces import PIECES, sure_units, tokenizer_file
 from lodestream.plans.tables import read_table
 
-MAX_CACHED = 400_000
+MAX_CACHED = 150_000
 WHITE = regex.compile(r"\s")
 CONTRACTIONS = ("'re", "'ve", "'ll")
 
