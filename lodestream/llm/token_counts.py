@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from lodestream.llm.pieces import PIECES, sure_units, tokenizer_file
 from lodestream.plans.tables import read_table
 
-MAX_CACHED = 150_000
+MAX_CACHED = 250_000
 WHITE = regex.compile(r"\s")
+# Pieces of fewer characters are remembered.
+SHORT = 40
 CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
@@ -45,8 +47,12 @@ class PrefixCounter:
         self._vocabulary = {raw(t) for t in spec["model"]["vocab"] if t not in self.specials}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self._merges = {(raw(a), raw(b)): i for i, (a, b) in enumerate(pairs)}
+        self._halves = {a + b: (a, b) for a, b in self._merges}
         self._longest = max(map(len, self._vocabulary))
-        self._follows: dict[tuple[bytes, bytes], bool] = {}
+        self._edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
+        self._whole: dict[bytes, bool] = {}
+        self._pairs: dict[tuple[bytes, bytes], bool] = {}
+        self._prefixes: dict[bytes, tuple[int, bytes]] = {}
         self._pieces: dict[str, int] = {}
         self._units: dict[str, int] = {}
 
@@ -68,14 +74,56 @@ class PrefixCounter:
             parts = out
         return parts
 
+    def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
+        """The parts that stand at one edge of a token (0: left, 1: right) while it is merged,
+        each with the rank of the merge that takes it up."""
+        edge = self._edges.get((token, side))
+        if edge is None:
+            edge, part = [(token, len(self._merges))], token
+            while part in self._halves:
+                halves = self._halves[part]
+                part = halves[side]
+                edge.append((part, self._merges[halves]))
+            self._edges[token, side] = edge
+        return edge
+
     def _may_follow(self, left: bytes, right: bytes) -> bool:
-        """True if merging the bytes of both tokens gives just these two again."""
-        known = self._follows.get((left, right))
-        if known is None:
-            if len(self._follows) > MAX_CACHED:
-                self._follows.clear()
-            known = self._follows[left, right] = self._merged(left + right) == ([left, right] if left else [right])
-        return known
+        """True if both tokens come out again when their bytes are merged together: no two
+        parts that meet at the border merge before either is taken up by its own token."""
+        whole = self._whole.get(right)
+        if whole is None:
+            whole = self._whole[right] = self._merged(right) == [right]
+        if not whole or not left:
+            return whole
+        apart = self._pairs.get((left, right))
+        if apart is None:
+            if len(self._pairs) > MAX_CACHED:
+                self._pairs.clear()
+            apart = self._pairs[left, right] = self._stay_apart(left, right)
+        return apart
+
+    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+        rank = self._merges.get
+        for a, a_taken in self._edge(left, 1):
+            for b, b_taken in self._edge(right, 0):
+                met = rank((a, b))
+                if met is not None and met < a_taken and met <= b_taken:
+                    return False
+        return True
+
+    def _state(self, raw: bytes) -> tuple[int, bytes]:
+        """Tokens of a short prefix of a piece, and the last one. Words share their beginnings,
+        so most of what it asks for is known."""
+        state = self._prefixes.get(raw)
+        if state is None:
+            for start in range(len(raw)):
+                token = raw[start:]
+                if token in self._vocabulary:
+                    count, last = self._state(raw[:start]) if start else (0, b"")
+                    if self._may_follow(last, token):
+                        state = self._prefixes[raw] = count + 1, token
+                        break
+        return state
 
     def piece_counts(self, raw: bytes) -> list[int]:
         """Tokens of ``raw[:i]`` for every i, ``raw`` being (part of) one piece."""
@@ -94,9 +142,11 @@ class PrefixCounter:
         if total is None:
             if len(self._pieces) > MAX_CACHED:
                 self._pieces.clear()
-            total = self.piece_counts(piece.encode())[-1]
-            if len(piece) < 40:
-                self._pieces[piece] = total
+                self._prefixes.clear()
+            if len(piece) < SHORT:
+                total = self._pieces[piece] = self._state(piece.encode())[0]
+            else:
+                total = self.piece_counts(piece.encode())[-1]
         return total
 
     def _segments(self, text: str) -> Iterator[tuple[str, str]]:
@@ -122,7 +172,7 @@ class PrefixCounter:
         for i, count in enumerate(counts):
             if count is None:
                 counts[i] = sum(map(self._piece_total, PIECES.findall(units[i])))
-                if len(units[i]) < 40:
+                if len(units[i]) < SHORT:
                     self._units[units[i]] = counts[i]
         return sum(counts)
 
