@@ -62,16 +62,22 @@ def train_sentences(texts: list[str], labels: list[int], *, min_docs: int = 5, s
     Left out are features of fewer than ``min_docs`` documents, those that are hardly more
     frequent in toxic documents than elsewhere, and weights under ``keep_above``.
     """
-    sentences = [[features(s) for s in SENTENCE.findall(t.lower())] or [set()] for t in texts]
-    seen = Counter(w for doc in sentences for w in set().union(*doc))
-    toxic = Counter(w for doc, label in zip(sentences, labels, strict=True) if label for w in set().union(*doc))
+    # Features are counted and then made anew, as all of them at once would fill the memory.
+    def of_document(text: str) -> set[str]:
+        return set().union(*map(features, SENTENCE.findall(text.lower())))
+
+    toxic = Counter(w for t, label in zip(texts, labels, strict=True) if label for w in of_document(t))
+    seen = Counter(toxic)
+    for text, label in zip(texts, labels, strict=True):
+        if not label:
+            seen.update(w for w in of_document(text) if w in toxic)
     usual = 1.5 * sum(labels) / len(labels)
     vocabulary = {w: i for i, w in enumerate(sorted(
         w for w, n in toxic.items() if seen[w] >= min_docs and n > usual * seen[w]))}
     words, sentence_of, doc_of = [], [], []
-    for d, doc in enumerate(sentences):
-        for s in doc:
-            ids = [vocabulary[w] for w in s if w in vocabulary]
+    for d, text in enumerate(texts):
+        for sentence in SENTENCE.findall(text.lower()) or [""]:
+            ids = [vocabulary[w] for w in features(sentence) if w in vocabulary]
             words += ids
             sentence_of += [len(doc_of)] * len(ids)
             doc_of.append(d)
