@@ -6,6 +6,8 @@ the whole stored table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestream.functions.dates import classic_timestamp
@@ -19,6 +21,8 @@ from lodestream.operators.vmstat import parse_vmstat
 from lodestream.plans.tables import read_table
 from lodestream.schemas import VMSTAT_HEADER_MARKERS
 
+log = logging.getLogger(__name__)
+
 
 def run_parse_vmstat(spark: SparkSession, root: str) -> DataFrame:
     """vmstat lines parsed into (seq, topic, host, 17 metric columns); rejects set aside."""
@@ -76,9 +80,17 @@ def applog_lines(spark: SparkSession, root: str) -> DataFrame:
     return events.select(decode_utf8("body").alias("value"))
 
 
+def count_words_and_lines(lines: DataFrame, substring: str) -> tuple[DataFrame, int]:
+    """Token counts of the lines containing ``substring``, kept on disk for reuse, and the
+    number of all lines before that filter."""
+    return persist_result(text_ops.word_count(lines, substring)), text_ops.row_count(lines).first()["n"]
+
+
 def run_word_count(spark: SparkSession, root: str, substring: str = "the") -> DataFrame:
-    """Token counts of the applog lines containing ``substring``, kept on disk for reuse."""
-    return persist_result(text_ops.word_count(applog_lines(spark, root), substring))
+    """Token counts of the applog lines containing ``substring``; logs the number of all lines."""
+    words, lines = count_words_and_lines(applog_lines(spark, root), substring)
+    log.info("word count: %d lines before the filter for %r", lines, substring)
+    return words
 
 
 def run_row_count(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,15 @@ def finish(*queries: StreamingQuery) -> None:
             raise err
 
 
+def drain(*queries: StreamingQuery) -> None:
+    """Let queries on an interval process all that has arrived, then stop them."""
+    for q in queries:
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
+
+
 def parallel_flows(starters: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Start several independent source-to-sink flows in one application.
 

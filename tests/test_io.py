@@ -76,6 +76,18 @@ def test_partitioned_jdbc_reads_every_row_once(spark, tmp):
     assert_same(auto, rows)
 
 
+def test_database_slices_stay_even_with_far_off_values(spark, tmp):
+    url = f"jdbc:derby:{tmp}/db;create=true"
+    ids = spark.range(400).selectExpr("IF(id % 100 = 0, id + 900000000, id) AS emp_no", "id AS salary")
+    write_jdbc(ids, url, "SAL", DERBY, mode="errorifexists")
+    back = scan_jdbc(spark, url, "SAL", DERBY, partition_column="emp_no", num_partitions=4)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 400 and max(sizes) <= 110
+    none = scan_jdbc(spark, url, '(SELECT * FROM SAL WHERE "salary" < 0) t', DERBY, partition_column="emp_no",
+                     num_partitions=4)
+    assert none.count() == 0
+
+
 def test_typed_csv_load_fails_on_bad_field(spark, tmp):
     with open(f"{tmp}/bad.csv", "w") as fh:
         fh.write("1,2016-02-30,A,B,M,1990-01-01\n")
@@ -158,6 +170,27 @@ def test_file_to_keyed_from_avro(spark, tmp):
     assert got == {1: "X", 2: "", 3: None}
 
 
+def test_avro_to_keyed_bounded_checks_every_record_before_writing(spark, tmp):
+    table = convert.text_keyed_table(spark, f"{tmp}/k")
+    sinks.write_avro(people(spark), f"{tmp}/a1")
+    convert.avro_to_keyed_bounded(spark, f"{tmp}/a1", table)
+    before = sorted(tuple(r) for r in table.read(["EMP_NO", "FIRST_NAME"]).collect())
+    assert [key for key, _ in before] == ["1", "2", "3"]
+    # The too long name belongs to a key that also has good records.
+    long_name = people(spark).where("emp_no = 1").withColumn("first_name", F.repeat(F.lit("x"), 201))
+    sinks.write_avro(long_name.unionByName(people(spark)), f"{tmp}/a2")
+    no_key = people(spark).withColumn("emp_no", F.lit(None).cast("bigint"))
+    sinks.write_avro(no_key, f"{tmp}/a3")
+    for bad in ("a2", "a3"):
+        with pytest.raises(SPARK_ERRORS):
+            convert.avro_to_keyed_bounded(spark, f"{tmp}/{bad}", table)
+    assert sorted(tuple(r) for r in table.read(["EMP_NO", "FIRST_NAME"]).collect()) == before
+    cleared = people(spark).where("emp_no = 1").withColumn("first_name", F.lit(None).cast("string"))
+    sinks.write_avro(cleared, f"{tmp}/a4")
+    convert.avro_to_keyed_bounded(spark, f"{tmp}/a4", table)
+    assert {r.EMP_NO: r.FIRST_NAME for r in table.read().collect()}["1"] is None
+
+
 def test_from_rows_parses_dates(spark):
     from lodestream.sources.rows import from_rows
     schema = HR_TABLES["salaries"]

@@ -34,6 +34,8 @@ def test_word_count_and_row_count(spark, folder):
     counts = Counter(t for line in lines if "the" in line for t in jvm_space_split(line))
     assert_same(streams_batch.run_word_count(spark, folder), list(counts.items()))
     assert streams_batch.run_row_count(spark, folder).first().n == len(lines)
+    _words, total = streams_batch.count_words_and_lines(streams_batch.applog_lines(spark, folder), "the")
+    assert total == len(lines)
 
 
 def test_weblog_fields(spark, folder):
