@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from lodestream.plans import hr, streams_batch
+from lodestream.plans import hr, staff, streams_batch
 from tests.conftest import assert_same, duck_for
 
 CASES = [
@@ -19,6 +19,8 @@ CASES = [
     (hr.run_stringify_fill, hr.STRINGIFY_FILL_SQL),
     (hr.run_limit_rows, hr.LIMIT_ROWS_SQL),
     (hr.run_write_parquet, hr.WRITE_PARQUET_SQL),
+    (staff.run_staff_directory, staff.STAFF_DIRECTORY_SQL),
+    (staff.run_dept_pay_trend, staff.DEPT_PAY_TREND_SQL),
     (streams_batch.run_parse_vmstat, streams_batch.PARSE_VMSTAT_SQL),
     (streams_batch.run_drop_headers, streams_batch.DROP_HEADERS_SQL),
     (streams_batch.run_filter_contains, streams_batch.FILTER_CONTAINS_SQL),
