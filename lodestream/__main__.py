@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lodestream.plans import hr, ingest, streams_batch
+from lodestream.plans import audit, hr, ingest, reports, staff, streams_batch
 from lodestream.session import build_session
 
 JOBS = {
@@ -29,6 +29,13 @@ JOBS = {
     "limit_rows": hr.run_limit_rows,
     "udf_column": hr.run_udf_column,
     "udf_sql": hr.run_udf_sql,
+    "staff_directory": staff.run_staff_directory,
+    "dept_pay_trend": staff.run_dept_pay_trend,
+    "employee_history": audit.run_employee_history,
+    "reconcile_employees": audit.run_reconcile_employees,
+    "transaction_totals": reports.run_transaction_totals,
+    "phrase_trends": reports.run_phrase_trends,
+    "customer_spending": reports.run_customer_spending,
     "files_to_keyed": ingest.run_files_to_keyed,
     "files_to_keyed_bounded": ingest.run_files_to_keyed_bounded,
     "keyed_read_strings": ingest.run_keyed_read_strings,

@@ -69,6 +69,11 @@ def epoch_millis_to_timestamp(c: Column | str) -> Column:
     return F.when(millis.between(first * DAY_MILLIS, (last + 1) * DAY_MILLIS - 1), F.timestamp_millis(millis))
 
 
+def utc_day(c: Column | str) -> Column:
+    """The UTC calendar day of an instant, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
+
+
 def floor_to_minutes(c: Column | str, minutes: int) -> Column:
     """Round a timestamp down to the latest multiple of ``minutes`` since the epoch (UTC)."""
     step = minutes * 60 * 1_000_000

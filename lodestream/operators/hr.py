@@ -8,6 +8,8 @@ join is a sort-merge join on the key, with skewed partitions split by AQE.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +66,20 @@ FROM {managers} m
 JOIN (SELECT dept_no, COUNT(*) AS count FROM {members} GROUP BY dept_no) c
   ON m.dept_no = c.dept_no
 """
+
+
+def unknown_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the HR tables that refer to an employee or department that does not exist:
+    ``table_name, emp_no, dept_no, from_date, problem``. A row may have both problems."""
+    found = []
+    for name in ("salaries", "titles", "dept_emp", "dept_manager"):
+        rows = tables[name]
+        in_department = "dept_no" in rows.columns
+        dept_no = F.col("dept_no") if in_department else F.lit(None).cast("string").alias("dept_no")
+        rows = rows.select(F.lit(name).alias("table_name"), "emp_no", dept_no, "from_date")
+        found.append(rows.join(tables["employees"], "emp_no", "left_anti").select(
+            *rows.columns, F.lit("unknown_employee").alias("problem")))
+        if in_department:
+            found.append(rows.join(tables["departments"], "dept_no", "left_anti").select(
+                *rows.columns, F.lit("unknown_department").alias("problem")))
+    return reduce(DataFrame.unionByName, found)

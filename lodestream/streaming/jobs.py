@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from lodestream.functions.dates import classic_timestamp, epoch_millis_to_timestamp
+from lodestream.functions.dates import classic_timestamp, epoch_millis_to_timestamp, floor_to_minutes
 from lodestream.functions.keywords import TRACKED_PHRASES
+from lodestream.functions.numbers import try_long
 from lodestream.functions.text import decode_utf8
 from lodestream.operators import envelopes as env
 from lodestream.operators.posts import project_posts, track_keywords
@@ -94,6 +95,35 @@ def vmstat_to_keyed(messages: DataFrame, table: KeyedTable, checkpoint: str, rej
     return [q]
 
 
+def host_readings_table(spark, path: str) -> KeyedTable:
+    """Keyed table of the host readings in vmstat messages, one row per message."""
+    schema = StructType([StructField("seq", LongType()), StructField("host", StringType()), StructField("hour", TimestampType()),
+                         *[StructField(c, LongType()) for c in ("id", "r", "free")]])
+    return KeyedTable(spark, path, schema, "seq", VMSTAT_ORDER)
+
+
+def host_readings_to_keyed(messages: DataFrame, table: KeyedTable, checkpoint: str,
+                           trigger: str | None = None) -> list[StreamingQuery]:
+    """Upsert the readings of parsed vmstat messages of every topic by their position.
+
+    Messages may arrive in any order, late or twice: ``host_load`` counts each one once, in
+    its own hour, and the stream itself keeps no state.
+    """
+    lines = messages.select(F.col("offset").alias("seq"), "topic", F.col("key").alias("host"),
+                            floor_to_minutes("timestamp", 60).alias("hour"), F.col("value").alias("line"))
+    metrics = metrics_of(tag_vmstat(lines), ["seq", "host", "hour"])
+    rows = metrics.select("seq", "host", "hour", *[try_long(c).alias(c) for c in ("id", "r", "free")])
+    return [sinks.upsert_stream(rows, table, ["seq"], checkpoint, trigger)]
+
+
+def host_load(readings: DataFrame) -> DataFrame:
+    """Hourly load of every host: samples, mean idle time, longest run queue, least free memory.
+    Readings that are not whole numbers are left out of their figure."""
+    return readings.groupBy("host", "hour").agg(
+        F.count("*").alias("samples"), F.avg("id").alias("avg_idle"), F.max("r").alias("max_runnable"),
+        F.min("free").alias("min_free"))
+
+
 def stream_values(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> list[StreamingQuery]:
     """Keep each message's value (or line) as text, appended to Parquet files."""
     return [sinks.append_files(messages.select("value"), path, checkpoint, trigger=trigger)]

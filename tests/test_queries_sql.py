@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from lodestream.plans import hr, staff, streams_batch
+from lodestream.plans import hr, reports, staff, streams_batch
 from tests.conftest import assert_same, duck_for
 
 CASES = [
@@ -21,6 +21,7 @@ CASES = [
     (hr.run_write_parquet, hr.WRITE_PARQUET_SQL),
     (staff.run_staff_directory, staff.STAFF_DIRECTORY_SQL),
     (staff.run_dept_pay_trend, staff.DEPT_PAY_TREND_SQL),
+    (reports.run_phrase_trends, reports.PHRASE_TRENDS_SQL),
     (streams_batch.run_parse_vmstat, streams_batch.PARSE_VMSTAT_SQL),
     (streams_batch.run_drop_headers, streams_batch.DROP_HEADERS_SQL),
     (streams_batch.run_filter_contains, streams_batch.FILTER_CONTAINS_SQL),
