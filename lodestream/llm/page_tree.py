@@ -6,6 +6,9 @@ import functools
 import html
 import re
 from dataclasses import dataclass
+from itertools import groupby
+
+import numpy as np
 
 # Elements whose text is never shown as part of an article.
 ASIDES = frozenset("head nav header footer aside form menu dialog button select textarea noscript template "
@@ -34,11 +37,14 @@ Tree = tuple[str, tuple["Tree", ...]]
 
 @dataclass(slots=True)
 class Block:
-    """A run of text, whether it stands in an article element, and its place in the tree."""
+    """A run of text, whether it stands in an article element, and its place in the tree: a
+    node, and which of the equal elements in it, counted from the first and from the last."""
 
     text: str
     in_article: bool
     node: int
+    from_first: str = ""
+    from_last: str = ""
 
 
 @functools.lru_cache(maxsize=20_000)
@@ -61,7 +67,7 @@ def is_aside(tag: str, rest: str) -> bool:
 
 def read_page(source: str) -> tuple[list[Block], Tree]:
     """Text blocks outside of asides in page order, and the tree of block elements around
-    them, in which an article or main element is a leaf."""
+    them, in which an article or main element is a leaf and equal neighbours are one node."""
     blocks: list[Block] = []
     text: list[str] = []
     # Of each open element: tag, in an aside, in an article, number of its tree node.
@@ -113,7 +119,10 @@ def read_page(source: str) -> tuple[list[Block], Tree]:
     if at < len(source) and not stack[-1][1]:
         text.append(source[at:])
     flush()
-    return blocks, _tree(nodes)
+    tree, places = _fold(nodes)
+    for block in blocks:
+        block.node, block.from_first, block.from_last = places[block.node]
+    return blocks, tree
 
 
 def _close_open_paragraph(stack: list[tuple[str, bool, bool, int]], tag: str) -> None:
@@ -128,34 +137,97 @@ def _close_open_paragraph(stack: list[tuple[str, bool, bool, int]], tag: str) ->
             return
 
 
-def _tree(nodes: list[tuple[str, list[int]]]) -> Tree:
-    built: list[Tree] = [("", ())] * len(nodes)
+def _fold(nodes: list[tuple[str, list[int]]]) -> tuple[Tree, list[tuple[int, str, str]]]:
+    """The tree with every run of equal sibling subtrees as one node, so that long pages stay
+    small; and of each given node its preorder number there and its places in the runs."""
+    known: dict[tuple, int] = {}
+    trees: list[Tree] = []
+    sizes: list[int] = []
+    shape = [0] * len(nodes)
     for i in range(len(nodes) - 1, -1, -1):
-        built[i] = (nodes[i][0], tuple(built[c] for c in nodes[i][1]))
-    return built[0]
+        tag, children = nodes[i]
+        folded = tuple(s for s, _ in groupby(shape[c] for c in children))
+        shape[i] = known.setdefault((tag, folded), len(trees))
+        if shape[i] == len(trees):
+            trees.append((tag, tuple(trees[s] for s in folded)))
+            sizes.append(1 + sum(sizes[s] for s in folded))
+    places = [(0, "", "")] * len(nodes)
+    for i, (_, children) in enumerate(nodes):
+        at, first, last = places[i]
+        at += 1
+        for s, run in groupby(children, key=shape.__getitem__):
+            run = list(run)
+            for k, child in enumerate(run):
+                places[child] = (at, f"{first}{k or ''},", f"{last}{len(run) - 1 - k or ''},")
+            at += sizes[s]
+    return trees[shape[0]], places
 
 
 def count_nodes(tree: Tree) -> int:
     return 1 + sum(map(count_nodes, tree[1]))
 
 
-@functools.lru_cache(maxsize=5000)
-def match_trees(page: Tree, wrapper: Tree) -> tuple[tuple[int, int], ...]:
+@functools.lru_cache(maxsize=200)
+def match_trees(page: Tree, wrapper: Tree, from_last: bool = False) -> tuple[tuple[int, int], ...]:
     """Simple tree matching: the largest order-preserving match of nodes with equal tags whose
-    parents match too, as pairs of preorder numbers."""
-    return tuple(_match(page, 0, wrapper, 0))
-
-
-def _match(a: Tree, a_at: int, b: Tree, b_at: int) -> list[tuple[int, int]]:
-    if a[0] != b[0]:
-        return []
-    a_starts, b_starts = _starts(a, a_at), _starts(b, b_at)
-    best: list[list[list[tuple[int, int]]]] = [[[] for _ in range(len(b[1]) + 1)] for _ in range(len(a[1]) + 1)]
-    for i, left in enumerate(a[1]):
-        for j, right in enumerate(b[1]):
-            both = best[i][j] + _match(left, a_starts[i], right, b_starts[j])
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], both, key=len)
-    return [(a_at, b_at), *best[-1][-1]]
+    parents match too, as pairs of preorder numbers. Of equally large ones, the match is taken
+    that pairs the first equal siblings, or the last ones."""
+    pairs, scores = [], {}
+    todo = [(page, 0, wrapper, 0)] if page[0] == wrapper[0] else []
+    while todo:
+        a, a_at, b, b_at = todo.pop()
+        pairs.append((a_at, b_at))
+        if a[1] and b[1]:
+            a_starts, b_starts = _starts(a, a_at), _starts(b, b_at)
+            todo += [(a[1][i], a_starts[i], b[1][j], b_starts[j]) for i, j in _align(a[1], b[1], scores, from_last)]
+    return tuple(sorted(pairs))
+
+
+def _equal_start(a: tuple[Tree, ...], b: tuple[Tree, ...]) -> int:
+    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
+def _align(a: tuple[Tree, ...], b: tuple[Tree, ...], scores: dict, from_last: bool) -> list[tuple[int, int]]:
+    """Pairs of siblings in the largest match. Equal subtrees at either end always belong to
+    one; the rest is halved where the best matches of both halves meet, which takes little
+    memory for any number of siblings."""
+    if from_last:
+        turned = _align(a[::-1], b[::-1], scores, False)
+        return [(len(a) - 1 - i, len(b) - 1 - j) for i, j in turned]
+    head = _equal_start(a, b)
+    tail = _equal_start(a[head:][::-1], b[head:][::-1])
+    pairs = [(i, i) for i in range(head)] + [(len(a) - i, len(b) - i) for i in range(1, tail + 1)]
+    a, b = a[head:len(a) - tail], b[head:len(b) - tail]
+    if not a or not b:
+        return pairs
+    if len(a) == 1:
+        found = [_score(a[0], y, scores) for y in b]
+        return pairs + ([(head, head + found.index(max(found)))] if max(found) else [])
+    half = len(a) // 2
+    cut = int(np.argmax(_best(a[:half], b, scores) + _best(a[half:][::-1], b[::-1], scores)[::-1]))
+    return (pairs + [(head + i, head + j) for i, j in _align(a[:half], b[:cut], scores, False)]
+            + [(head + half + i, head + cut + j) for i, j in _align(a[half:], b[cut:], scores, False)])
+
+
+def _score(a: Tree, b: Tree, scores: dict) -> int:
+    """Size of the largest match of two subtrees; ``scores`` keeps those of earlier calls."""
+    if a[0] != b[0] or not a[1] or not b[1]:
+        return int(a[0] == b[0])
+    key = (id(a), id(b)) if id(a) < id(b) else (id(b), id(a))
+    if key not in scores:
+        scores[key] = count_nodes(a) if a == b else 1 + int(_best(a[1], b[1], scores)[-1])
+    return scores[key]
+
+
+def _best(a: tuple[Tree, ...], b: tuple[Tree, ...], scores: dict) -> np.ndarray:
+    """Sizes of the largest matches of the siblings ``a`` with the first 0, 1, ... of ``b``."""
+    best = np.zeros(len(b) + 1, dtype=np.int64)
+    rows: dict[int, np.ndarray] = {}
+    for x in a:
+        if id(x) not in rows:
+            rows[id(x)] = np.array([_score(x, y, scores) for y in b])
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + rows[id(x)]))
+    return best
 
 
 def _starts(tree: Tree, at: int) -> list[int]:

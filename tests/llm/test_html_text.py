@@ -26,6 +26,20 @@ def test_articles_without_the_wrapper(spark):
     assert {i: text for i, (_, text) in extracted(spark, rows).items()} == {i: article(i) for i in range(12)}
 
 
+def test_long_pages_without_the_wrapper(spark):
+    # Half of the pages are far longer than the others; one common line moves about.
+    def lines(i: int) -> list[str]:
+        out = [f"Line {i} {k}" for k in range(4000 + i if i % 2 else 3 + i)]
+        return [*out[:i % 3 + 1], "Salt", *out[i % 3 + 1:]]
+
+    def page(i: int) -> str:
+        parts = [f"<h2>{x}</h2>" if i % 4 > 1 and k % 5 == 2 else f"<p>{x}</p>" for k, x in enumerate(lines(i))]
+        return f"<div><ul><li>Start<li>Shop</ul></div><p>Welcome</p>{''.join(parts)}<p>Legal text</p>"
+
+    rows = [(i, f"http://long.example/{i}", page(i), None, None) for i in range(12)]
+    assert {i: text.split("\n") for i, (_, text) in extracted(spark, rows).items()} == {i: lines(i) for i in range(12)}
+
+
 def test_odd_pages(spark):
     cases = {"": "", "plain < text": "plain < text", "<p>a<p>b": "a\nb", "<article>cut off <b": "cut off",
              "<script>never closed": "", "<p title='a>b'>x</p>": "x", "<div>a<span class=ad>b</span>c</div>": "a\nc"}
@@ -48,6 +62,13 @@ def test_simple_tree_matching():
     assert match_trees(a, leaf("y")) == ()
 
 
+def test_long_trees_are_matched_whole():
+    leaf = lambda tag: (tag, ())
+    a = ("x", tuple(leaf("hpq"[i * i % 7 % 3]) for i in range(3000)))
+    b = ("x", (leaf("u"), *a[1][:1000], leaf("v"), *a[1][1500:], leaf("w")))
+    assert len(match_trees(a, b)) == len(match_trees(a, b, True)) == 2501
+
+
 def test_very_deep_pages(spark):
     rows = [(i, "http://deep.example/", "<div>" * 3000 + f"text {i}", None, None) for i in range(6)]
     assert extracted(spark, rows)[5][1] == "text 5"
