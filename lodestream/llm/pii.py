@@ -77,11 +77,32 @@ def find_forms(docs: DataFrame) -> DataFrame:
     return rows.withColumn("number", free)
 
 
+def _trusted_patterns(known: DataFrame) -> DataFrame:
+    """``context, kind, confidence`` of the patterns that announce one kind.
+
+    Confidence is the share of that kind among all that speaks for or against it. Other kinds
+    speak against it, and so do numbers that mostly follow patterns without a kind, such as
+    round amounts. Other numbers of no kind yet do not: they are what the pattern is to explain.
+    """
+    total = F.sum("instances").over(Window.partitionBy("context"))
+    likely = (known.where("kind IS NOT NULL").groupBy("context", "kind").agg(F.count("*").alias("instances"))
+              .withColumn("total", total)
+              .where((F.col("instances") >= MIN_INSTANCES) & (F.col("instances") >= MIN_CONFIDENCE * F.col("total"))))
+    unknown = known.where("kind IS NULL").select("context", "value")
+    behind = unknown.join(likely.select("context"), "context")
+    strays = (behind.groupBy("value").agg(F.count("*").alias("likely"))
+              .join(unknown.groupBy("value").agg(F.count("*").alias("patterns")), "value")
+              .where("patterns > 2 * likely").select("value"))
+    against = behind.join(strays, "value").groupBy("context").agg(F.count("*").alias("against"))
+    confidence = F.col("instances") / (F.col("total") + F.coalesce("against", F.lit(0)))
+    return (likely.join(against, "context", "left").select("context", "kind", confidence.alias("confidence"))
+            .where(F.col("confidence") >= MIN_CONFIDENCE))
+
+
 def discover(forms: DataFrame) -> DataFrame:
     """``value, kind`` of numbers that trusted patterns announce.
 
-    A pattern's confidence in a kind is the share of that kind among everything that follows
-    it; a number follows several patterns and takes the kind that they support best.
+    A number follows several patterns and takes the kind that they support best.
     """
     def tagged(kind: str) -> Column:
         name = F.lit(kind if kind in KINDS else None).cast("string")
@@ -93,12 +114,7 @@ def discover(forms: DataFrame) -> DataFrame:
     for _ in range(ROUNDS):
         known = seen.join(found, "value", "left").select(
             "context", "value", F.coalesce("kind", "new_kind").alias("kind"), F.col("kind").isNull().alias("open"))
-        patterns = known.groupBy("context", "kind").agg(F.count("*").alias("instances"))
-        # Numbers of no kind yet count half: they are what the pattern is to explain.
-        weight = F.when(F.col("kind").isNull(), F.col("instances") / 2).otherwise(F.col("instances"))
-        trusted = (patterns.withColumn("confidence", F.col("instances") / F.sum(weight).over(Window.partitionBy("context")))
-                   .where(F.col("kind").isNotNull() & (F.col("instances") >= MIN_INSTANCES)
-                          & (F.col("confidence") >= MIN_CONFIDENCE)))
+        trusted = _trusted_patterns(known)
         support = (known.where("open").select("context", "value").join(trusted, "context")
                    .groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log(1.0001 - F.col("confidence"))))).alias("score")))
         found = cut_lineage(support.groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("new_kind")))

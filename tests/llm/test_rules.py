@@ -88,6 +88,17 @@ def test_context_finds_unseen_numbers(calls):
     assert not rows[21] and not rows[22] and not rows[0]
 
 
+def test_context_finds_as_many_unseen_numbers_as_known_ones(spark):
+    texts = [f"Now ring me 555-010-{7000 + i} or not" for i in range(100)]
+    texts += [f"Please ring me +1 (555) 010-{i:04d} today" for i in range(100)]
+    # Amounts that stand behind all sorts of words, among them some that announce a few phones.
+    texts += [f"We {words} {100_000 + i} units" for i in range(10) for words in ("limit to", "sold over", "made nearly")]
+    texts += [f"We limit to +1 (555) 020-{i:04d} today" for i in range(10)]
+    rows = {r["doc_id"]: r["added"] for r in pii.find_personal_data(documents(spark, texts)).collect()}
+    assert all([(s["kind"], s["start"], s["end"]) for s in rows[i]] == [("phone", 12, 24)] for i in range(100))
+    assert not any(rows[i] for i in range(100, len(texts)))
+
+
 def test_masking(calls):
     masked = pii.mask_documents(calls)
     assert masked.columns == calls.columns
