@@ -108,6 +108,16 @@ def _link_rows(rows: pd.DataFrame, split: int | None) -> pd.DataFrame:
     return pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]}, dtype="int64")
 
 
+def _group_rows(docs: DataFrame) -> DataFrame:
+    """``row_key, doc_id, n_shingles, set_id, joined_id`` for every row; linked rows with a
+    shingle share their ``joined_id``."""
+    prints = cut_lineage(fingerprint_sets(docs))
+    links = _join_blocks(docs, prints, _blocks(prints))
+    joined = connected_components(links).toDF("set_id", "joined_id")
+    return prints.drop("bands").join(joined, "set_id", "left").withColumn(
+        "joined_id", F.coalesce("joined_id", "set_id"))
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, text`` -> ``row_key, doc_id, n_shingles, component_id`` for every row.
 
@@ -115,11 +125,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     sets are linked. Null texts and texts without a word have no shingle and no link; a row
     with a null id takes the smallest other id of its component. Other columns are ignored.
     """
-    prints = cut_lineage(fingerprint_sets(docs))
-    links = _join_blocks(docs, prints, _blocks(prints))
-    joined = connected_components(links).toDF("set_id", "joined_id")
-    grouped = prints.drop("bands").join(joined, "set_id", "left").withColumn(
-        "joined_id", F.coalesce("joined_id", "set_id"))
+    grouped = _group_rows(docs)
     full = grouped.where("n_shingles > 0")
     least = full.groupBy("joined_id").agg(F.min("doc_id").alias("component_id"))
     return (full.join(least, "joined_id").select("row_key", "doc_id", "n_shingles", "component_id")
@@ -128,10 +134,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those linked to a document of a smaller id; of rows that
-    repeat an id and text one stays."""
-    rows = cut_lineage(link_documents(docs))
-    dropped = rows.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key").distinct()
+    """One row of ``docs`` for each group of linked ones: that of the smallest id, null ids
+    last. Where several texts share this id, the row key decides. Of rows that repeat an id
+    and text one stays."""
+    rows = cut_lineage(_group_rows(docs).select("row_key", "doc_id", "n_shingles", "joined_id"))
+    full = rows.where("n_shingles > 0")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = full.groupBy("joined_id").agg(F.min(order)["row_key"].alias("kept_key"))
+    dropped = full.join(first, "joined_id").where("row_key <> kept_key").select("row_key").distinct()
     repeated = rows.groupBy("row_key").count().where("count > 1").select("row_key")
     keyed = docs.withColumn("row_key", _row_key()).join(_small(dropped), "row_key", "left_anti")
     if repeated.isEmpty():

@@ -77,6 +77,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4]
 
 
+def test_one_document_stays_where_ids_repeat_or_are_missing(spark):
+    words = [" ".join(f"{group}{i}" for i in range(80)) for group in "abc"]
+    rows = [(7, words[0]), (7, f"{words[0]} more"), (8, f"{words[0]} end"), (None, words[1]), (None, f"{words[1]} more"),
+            (7, words[2]), (None, f"{words[2]} more")]
+    kept = shingle_join.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [("a", 7), ("b", None), ("c", 7)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     rows = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
