@@ -190,7 +190,9 @@ def predict_language(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
     """The rows of ``docs`` whose language is found, with their own columns; a null ``lang``
-    is filled in. Texts without a letter go."""
+    is filled in. Texts without a letter go. Without a model all others stay as they are."""
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     lang = F.coalesce("row.lang", "found.lang_pred")
     return (docs.select("text", F.struct(*docs.columns).alias("row"))
             .select("row", language_of(model).alias("found"))

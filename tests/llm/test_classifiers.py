@@ -26,6 +26,13 @@ def test_language_of_odd_rows(spark):
     assert untrained.first()["lang_pred"] == "und"
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = documents(spark, ["some words", "12 !", None, "des mots"], lang=[None] * 4)
+    kept = language.keep_known_languages(docs, language.fit_language_model(docs))
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["lang"]) for r in kept.collect()) == [(0, None), (3, None)]
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     # Made-up texts; "zorg" stands for an insult.
     second = [f"You zorg{chr(97 + i % 26)}" if i % 3 == 0 else "You helped" for i in range(240)]
