@@ -1,28 +1,37 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Long texts are cut into overlapping chunks that are pre-tokenised and encoded in parallel.
-Where both neighbours have a piece boundary at the same place of their overlap, they agree
-from there on; the ids are stitched at the first such place. Decoding joins the tokens' bytes.
+Long texts are cut into overlapping chunks that are pre-tokenised and encoded in parallel. Two
+neighbours resynchronise at the first place of their overlap where any reading of the text has
+a piece boundary; there one ends and the other begins, so their ids are simply joined. Chunks
+without such a place are put together again before they are encoded. Decoding joins the tokens'
+bytes.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestream.llm.pieces import PIECES, SPLIT_PATTERN, load_ranks, sure_units, tokenizer_file
+from lodestream.llm.pieces import SPLIT_PATTERN, load_ranks, sure_units, tokenizer_file
 from lodestream.plans.tables import read_table
 
 CHUNK, OVERLAP = 20_000, 500
 MAX_CACHED_UNITS = 150_000
-ENCODED = "doc_id long, ids binary"
+# Rows and bytes of ids that a task hands on at once.
+BATCH_ROWS, BATCH_BYTES = 1000, 1 << 22
+# Between two visible characters, a blank starts a piece whatever stands further off.
+SURE = regex.compile(r"\S \S")
+DIGESTS = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
 
 
 class Codec:
@@ -52,12 +61,6 @@ class Codec:
     def encode(self, text: str) -> bytes:
         return b"".join(self._units(sure_units(text)))
 
-    def encode_pieces(self, text: str) -> tuple[np.ndarray, list[bytes]]:
-        """Start of every piece and its ids."""
-        pieces = PIECES.findall(text)
-        starts = np.cumsum([0, *map(len, pieces)])[:-1]
-        return starts, self._units(pieces)
-
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
@@ -68,93 +71,111 @@ def codec(rank_file: str) -> Codec:
     return Codec(rank_file)
 
 
-def stitch(chunks: list[tuple[np.ndarray, list[bytes]]], size: int) -> bytes | None:
-    """Join the ids of chunks that start ``size`` apart; None if two never agree."""
-    joined, start = [], 0
-    for (left, ids), (right, _) in zip(chunks, chunks[1:], strict=False):
-        # The left chunk's last two pieces may have been cut short by its end.
-        common = np.intersect1d(left[:-2], right + size)
-        common = common[common >= max(size, left[start] if start < len(left) else size)]
-        if not len(common):
-            return None
-        end = int(np.searchsorted(left, common[0]))
-        joined += ids[start:end]
-        start = int(np.searchsorted(right, common[0] - size))
-    joined += chunks[-1][1][start:]
-    return b"".join(joined)
+def own_part(chunk: str, size: int, overlap: int, is_first: bool, is_last: bool) -> tuple[int | None, int | None]:
+    """Where a chunk's own part begins and ends; None if that overlap has no sure place."""
+    first, last = SURE.search(chunk, 0, overlap), SURE.search(chunk, size, size + overlap)
+    return (0 if is_first else first and first.start() + 1), (len(chunk) if is_last else last and last.start() + 1)
 
 
-def encode_documents(docs: DataFrame, rank_file: str, *, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """``doc_id, text`` -> ``doc_id, ids`` for every row, whole texts, without special tokens.
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
-    Null and empty texts give no ids. Repeated rows come out as often as they went in; other
-    columns are ignored. Where two chunks share no boundary (one endless word), the text is
-    encoded in one piece.
-    """
+
+def _batches(rows: Iterator[tuple], kinds: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of bounded size; long values are bytes or text."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(v) for v in row if isinstance(v, (bytes, str)))
+        if size >= BATCH_BYTES or len(held) >= BATCH_ROWS:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held, strict=True), kinds.values(), strict=True)], list(kinds))
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held, strict=True), kinds.values(), strict=True)], list(kinds))
+
+
+def _encode(docs: DataFrame, rank_file: str, finish: Callable[[Codec, bytes], tuple], kinds: dict[str, pa.DataType],
+            chunk: int, overlap: int) -> DataFrame:
+    """``doc_id`` and what ``finish`` makes of the ids of each text, within the same task."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    done = {"doc_id": pa.int64(), **kinds}
+    names = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string", pa.binary(): "binary"}
+    schema = lambda columns: ", ".join(f"{name} {names[kind]}" for name, kind in columns.items())
+    parts = {"doc_id": pa.int64(), "text_key": pa.int64(), "at": pa.int32(), "ids": pa.binary(), "part": pa.string()}
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(rank_file)
+        return _batches(((doc_id, *finish(own, own.encode(text))) for doc_id, text in _rows(batches)), done)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(rank_file)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [own.encode(t) for t in batch["text"]]})
 
-    def encode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows() -> Iterator[tuple]:
+            for doc_id, text_key, at, last, text in _rows(batches):
+                start, end = own_part(text, chunk, overlap, at == 0, at == last)
+                if start is None or end is None:
+                    # Unsure on one side or both: hand on the text, without the next chunk's.
+                    yield doc_id, text_key, at, None, text[start or 0:chunk if end is None else end]
+                else:
+                    yield doc_id, text_key, at, own.encode(text[start:end]), None
+
+        return _batches(rows(), parts)
+
+    def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(rank_file)
-        for batch in batches:
-            cut = [own.encode_pieces(t) for t in batch["part"]]
-            yield batch.assign(starts=[s.astype("<i4").tobytes() for s, _ in cut],
-                               lengths=[np.array([len(x) for x in ids], dtype="<i4").tobytes() for _, ids in cut],
-                               ids=[b"".join(ids) for _, ids in cut])
-
-    def join_chunks(group: pd.DataFrame) -> pd.DataFrame:
-        copies = int((group["at"] == 0).sum())
-        rows = group.drop_duplicates("at").sort_values("at")
-        chunks = []
-        for starts, lengths, ids in zip(rows["starts"], rows["lengths"], rows["ids"], strict=True):
-            ends = np.cumsum(np.frombuffer(lengths, dtype="<i4"))
-            chunks.append((np.frombuffer(starts, dtype="<i4"),
-                           [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]))
-        joined = stitch(chunks, chunk)
-        if joined is None:
-            joined = codec(rank_file).encode("".join(p[:chunk] for p in rows["part"]))
-        return pd.DataFrame({"doc_id": [rows["doc_id"].iloc[0]] * copies, "ids": [joined] * copies})
+
+        def rows() -> Iterator[tuple]:
+            for (doc_id, _), group in groupby(_rows(batches), itemgetter(0, 1)):
+                # Repeated rows of a document bring each chunk as often.
+                chunks = [(len(same), same[0]) for same in (list(g) for _, g in groupby(group, itemgetter(2)))]
+                ids = []
+                for unsure, run in groupby((row for _, row in chunks), lambda row: row[3] is None):
+                    ids += [own.encode("".join(row[4] for row in run))] if unsure else [row[3] for row in run]
+                yield from [(doc_id, *finish(own, b"".join(ids)))] * chunks[0][0]
+
+        return _batches(rows(), done)
 
     length = F.length("text")
-    short = texts.where(length <= chunk + overlap).mapInPandas(encode, ENCODED)
-    parts = (texts.where(length > chunk + overlap)
-             .select("doc_id", F.xxhash64("text").alias("text_key"), "text",
-                     F.explode(F.sequence(F.lit(0), F.floor((length - overlap - 1) / chunk).cast("int"))).alias("at"))
-             .select("doc_id", "text_key", "at", F.substr("text", F.col("at") * chunk + 1,
-                                                          F.lit(chunk + overlap)).alias("part"))
-             .repartition("doc_id", "at"))
-    long = (parts.mapInPandas(encode_chunks, "doc_id long, text_key long, at int, part string, starts binary, "
-                                             "lengths binary, ids binary")
-            .groupBy("doc_id", "text_key").applyInPandas(join_chunks, ENCODED))
+    short = texts.where(length <= chunk + overlap).mapInArrow(encode, schema(done))
+    last = F.floor((length - overlap - 1) / chunk).cast("int")
+    cut = (texts.where(length > chunk + overlap)
+           .select("doc_id", F.xxhash64("text").alias("text_key"), "text", last.alias("last"),
+                   F.explode(F.sequence(F.lit(0), last)).alias("at"))
+           .select("doc_id", "text_key", "at", "last", F.substr("text", F.col("at") * chunk + 1, F.lit(chunk + overlap)).alias("part"))
+           .repartition("doc_id", "at"))
+    long = (cut.mapInArrow(encode_chunks, schema(parts)).repartition("doc_id", "text_key")
+            .sortWithinPartitions("doc_id", "text_key", "at").mapInArrow(join_chunks, schema(done)))
     return short.unionByName(long)
 
 
+def encode_documents(docs: DataFrame, rank_file: str, *, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """``doc_id, text`` -> ``doc_id, ids`` for every row, whole texts, without special tokens.
+
+    Null and empty texts give no ids. Repeated rows come out as often as they went in; other
+    columns are ignored. An endless word, in which chunks share no boundary, is encoded in one
+    piece.
+    """
+    return _encode(docs, rank_file, lambda own, ids: (ids,), {"ids": pa.binary()}, chunk, overlap)
+
+
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id, ids`` -> the same with ``raw``, the UTF-8 bytes of the text."""
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kinds = {"doc_id": pa.int64(), "ids": pa.binary(), "raw": pa.binary()}
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(rank_file)
-        for batch in batches:
-            yield batch.assign(raw=[own.decode(ids) for ids in batch["ids"]])
+        return _batches(((doc_id, ids, own.decode(ids)) for doc_id, ids in _rows(batches)), kinds)
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, f"{ENCODED}, raw binary")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, raw binary")
 
 
-def digest_encoding(docs: DataFrame, rank_file: str) -> DataFrame:
+def digest_encoding(docs: DataFrame, rank_file: str, *, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """Per row the number of tokens and the SHA-256 of the ids and of the decoded bytes."""
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = codec(rank_file)
-        for batch in batches:
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_tokens": [len(ids) // 4 for ids in batch["ids"]],
-                "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in batch["ids"]],
-                "decoded_sha256": [hashlib.sha256(own.decode(ids)).hexdigest() for ids in batch["ids"]]})
-
-    return encode_documents(docs, rank_file).mapInPandas(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(own: Codec, ids: bytes) -> tuple[int, str, str]:
+        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()
+
+    return _encode(docs, rank_file, digest, DIGESTS, chunk, overlap)
 
 
 def run_encode(spark: SparkSession, tables: str) -> DataFrame:

@@ -66,6 +66,32 @@ def test_encoding_matches_the_library_and_decodes_back(spark, encoding):
     assert raw == {i: (t or "").encode() for i, t in enumerate(texts)}
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.sampled_from(["word it's ", "a b", "x" * 37, " \n \t ", "  ", "'s", "é東 1", "."]), min_size=12, max_size=60))
+def test_own_parts_of_chunks_join_to_the_whole(pieces):
+    text, size, overlap = "".join(pieces), 40, 12
+    last = max(0, (len(text) - overlap - 1) // size)
+    end = 0
+    for at in range(last + 1):
+        first, stop = bpe.own_part(text[at * size:at * size + size + overlap], size, overlap, at == 0, at == last)
+        assert (first is None) == (end is None)
+        if first is not None:
+            assert at * size + first == end
+        end = None if stop is None else at * size + stop
+        if end not in (None, len(text)):
+            assert PIECES.findall(text[:end]) + PIECES.findall(text[end:]) == PIECES.findall(text)
+    assert end == len(text)
+
+
+def test_encoding_keeps_large_ids_and_long_texts_without_blanks(spark, encoding):
+    texts = ["x1" * 30_000, "some words " * 3000 + "z" * 9000 + " more words" * 3000, "a \n  " * 9000]
+    docs = spark.createDataFrame([*((2**60 + 1 + i, t) for i, t in enumerate(texts)), (None, "no id")], "doc_id long, text string")
+    rows = {r["doc_id"]: r["ids"] for r in bpe.encode_documents(docs, RANKS, chunk=4000, overlap=100).collect()}
+    assert set(rows) == {None, 2**60 + 1, 2**60 + 2, 2**60 + 3}
+    for i, text in enumerate(texts):
+        assert np.frombuffer(rows[2**60 + 1 + i], "<u4").tolist() == encoding.encode_ordinary(text)
+
+
 def test_repeated_long_rows_keep_their_number(spark):
     long = documents(spark, ["some words " * 900])
     assert bpe.encode_documents(long.union(long).union(long), RANKS, chunk=3000, overlap=100).count() == 3
