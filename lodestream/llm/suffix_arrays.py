@@ -13,6 +13,8 @@ import numpy as np
 
 # More names than this are written as two letters each.
 MAX_LETTERS = 1024
+# So few names are sorted at once, as passes over the letters of short texts do little.
+FEW_NAMES = 150_000
 
 
 def _types(text: np.ndarray) -> np.ndarray:
@@ -22,17 +24,13 @@ def _types(text: np.ndarray) -> np.ndarray:
     return step[np.minimum.accumulate(turns[::-1])[::-1]] > 0
 
 
-def _runs(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    first = np.flatnonzero(np.concatenate(([True], letters[1:] != letters[:-1])))
-    return first, np.diff(np.append(first, len(letters)))
-
-
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Order of all suffixes that follows from the order of the leftmost smaller ones."""
     counts = np.bincount(text)
     ends = np.cumsum(counts)
     starts = ends - counts
     heads, tails = starts.copy(), ends.copy()
+    places = np.arange(len(text))
     order = np.empty(len(text), dtype=np.int32)
     seed_letters = text[seeds]
     seeds = seeds[np.argsort(seed_letters, kind="stable")]
@@ -49,16 +47,16 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     def push_up(block: np.ndarray) -> None:
         found, letters = before(block, False)
         if len(found):
-            first, sizes = _runs(letters)
-            order[np.repeat(heads[letters[first]] - first, sizes) + np.arange(len(found))] = found
-            heads[letters[first]] += sizes
+            sizes = np.bincount(letters, minlength=len(counts))
+            np.add(heads, sizes, out=heads)
+            order[(heads - sizes.cumsum())[letters] + places[:len(found)]] = found
 
     def push_down(block: np.ndarray) -> None:
         found, letters = before(block, True)
         if len(found):
-            first, sizes = _runs(letters)
-            order[np.repeat(tails[letters[first]] + first, sizes) - np.arange(len(found)) - 1] = found
-            tails[letters[first]] -= sizes
+            sizes = np.bincount(letters, minlength=len(counts))
+            order[(tails + sizes.cumsum() - sizes - 1)[letters] - places[:len(found)]] = found
+            np.subtract(tails, sizes, out=tails)
 
     present = np.flatnonzero(counts)
     push_up(np.array([len(text)]))
@@ -96,6 +94,20 @@ def _names(text: np.ndarray, marks: np.ndarray, ranked: np.ndarray) -> np.ndarra
     return names[marks]
 
 
+def _sort_few(names: np.ndarray) -> np.ndarray:
+    """Order of all suffixes of ``names`` by ranks of their first 1, 2, 4, ... names."""
+    ranks, width = names.astype(np.int64), 1
+    while True:
+        follow = np.zeros(len(ranks), dtype=np.int64)
+        follow[:-width] = ranks[width:] + 1
+        pairs = ranks * (len(ranks) + 1) + follow
+        order = np.argsort(pairs, kind="stable")
+        steps = np.diff(pairs[order], prepend=-1) > 0
+        if steps.all():
+            return order
+        ranks[order], width = np.cumsum(steps) - 1, 2 * width
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of ``text`` (small whole numbers from 0) in rising order."""
     if len(text) < 2:
@@ -112,7 +124,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     count = int(names.max()) + 1
     if count == len(marks):
         return _induce(text, smaller, ranked)
-    if count <= MAX_LETTERS:
+    if len(names) <= FEW_NAMES:
+        inner = _sort_few(names)
+    elif count <= MAX_LETTERS:
         inner = suffix_array(names.astype(np.uint16))
     else:
         base = int(np.ceil(count ** 0.5))

@@ -84,15 +84,15 @@ def test_repeated_rows_and_large_ids(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.integers(0, 3), max_size=60), st.integers(1, 4), st.sampled_from([3, 1024]))
-def test_suffix_arrays(letters, copies, most_letters):
-    before = suffix_arrays.MAX_LETTERS
-    suffix_arrays.MAX_LETTERS = most_letters
+@given(st.lists(st.integers(0, 3), max_size=60), st.integers(1, 4), st.sampled_from([(3, 0), (3, 10), (1024, 0)]))
+def test_suffix_arrays(letters, copies, limits):
+    before = suffix_arrays.MAX_LETTERS, suffix_arrays.FEW_NAMES
+    suffix_arrays.MAX_LETTERS, suffix_arrays.FEW_NAMES = limits
     try:
         text = letters * copies
         order = suffix_arrays.suffix_array(np.array(text, dtype=np.uint16))
     finally:
-        suffix_arrays.MAX_LETTERS = before
+        suffix_arrays.MAX_LETTERS, suffix_arrays.FEW_NAMES = before
     assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
     previous, shared = suffix_arrays.common_prefixes(np.array(text), order)
     for a, b in zip(order, order[1:], strict=False):
