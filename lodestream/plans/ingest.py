@@ -54,9 +54,6 @@ def load_keyed(spark: SparkSession, files: DataFrame, table: KeyedTable, quarant
     nothing. The parsed records feed two writes, so they are kept on disk between
     them rather than parsed twice. Returns the batch number written.
     """
-    table.ensure()
-    if batch_id is None:
-        batch_id = table.next_batch_id()
     parsed = parse_employee_records(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = loadable(parsed)
@@ -66,7 +63,7 @@ def load_keyed(spark: SparkSession, files: DataFrame, table: KeyedTable, quarant
             guard = bounded_guard("EMP_NO", BOUNDED_MAX_LENGTH)
         else:
             guard = None
-        table.upsert(accepted, LOAD_ORDER_COLUMNS, batch_id=batch_id, guard=guard)
+        batch_id = table.upsert(accepted, LOAD_ORDER_COLUMNS, batch_id=batch_id, guard=guard)
         write_batch(quarantined(parsed), quarantine_path, batch_id)
         return batch_id
     finally:

@@ -9,8 +9,10 @@ runs on any cluster file system:
 * Every stored row carries an ``_order`` struct. A read keeps, per key, the row with the
   greatest ``(_order, _batch)``; a newer null replaces an older value.
 * The reduction is a two-phase aggregate on the key, so a hot key is combined map-side
-  before the shuffle; a read grows with history, so ``compact`` rewrites the winners as
-  one batch to a new location.
+  before the shuffle.
+* ``compact`` writes the current state as one folder and then a snapshot that names it and the
+  last batch of every writer in it. Reads open that folder and later batches only. Streams and
+  loads may go on meanwhile.
 
 For a real store, hand the reduced rows of ``reduce_batch`` to that store's connector.
 """
@@ -19,18 +21,21 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lodestream.session import path_exists
-from lodestream.sinks.batches import STREAM_NUMBERS, publish_folder
+from lodestream.sinks.batches import STREAM_NUMBERS, Folder, publish_folder
 
 BATCH = "_batch"
 ORDER = "_order"
 SCHEMA_FILE = "_schema.json"
+SNAPSHOTS = "_snapshots"
 
 
 class KeyedTable:
@@ -57,11 +62,6 @@ class KeyedTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
     def _definition(self) -> str:
         return json.dumps({"key": self.key, "schema": json.loads(self.stored_schema.json())}, sort_keys=True)
 
@@ -69,37 +69,29 @@ class KeyedTable:
         """Create the table if it is absent: its folder and a ``_schema.json`` holding the
         key and columns (metadata only, no Spark job). An existing table whose definition
         differs is an error."""
-        fs, jvm = self._fs()
-        meta = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{SCHEMA_FILE}")
-        if fs.exists(meta):
-            stream = fs.open(meta)
-            try:
-                found = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            if json.loads(found) != json.loads(self._definition()):
-                raise ValueError(f"keyed table at {self.path} exists with another definition")
-            return self
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(self.path))
-        out = fs.create(meta, False)
-        try:
-            out.write(bytearray(self._definition().encode("utf-8")))
-        finally:
-            out.close()
+        folder = Folder(self.spark, self.path)
+        if not folder.has(SCHEMA_FILE):
+            folder.put(SCHEMA_FILE, self._definition())
+        elif json.loads(folder.text(SCHEMA_FILE)) != json.loads(self._definition()):
+            raise ValueError(f"keyed table at {self.path} exists with another definition")
         return self
 
     def batch_ids(self) -> list[int]:
         """Batch numbers present (from directory names; reads no data)."""
-        fs, jvm = self._fs()
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(hpath):
-            return []
-        ids = []
-        for status in fs.listStatus(hpath):
-            m = re.fullmatch(rf"{BATCH}=(-?\d+)", status.getPath().getName())
-            if m and status.isDirectory():
-                ids.append(int(m.group(1)))
-        return sorted(ids)
+        found = (re.fullmatch(rf"{BATCH}=(-?\d+)", name) for name in Folder(self.spark, self.path).names())
+        return sorted(int(m.group(1)) for m in found if m)
+
+    def _snapshot(self) -> dict:
+        """The newest snapshot: its ``folder`` and the last batch in it of each writer."""
+        folder = Folder(self.spark, self.path)
+        names = [n for n in folder.names(SNAPSHOTS) if n.endswith(".json")]
+        return json.loads(folder.text(f"{SNAPSHOTS}/{max(names)}")) if names else {"folder": None, "last": {}}
+
+    def live_batches(self, snapshot: dict | None = None) -> list[int]:
+        """Batches that are not part of the snapshot, by default the newest. Folders of the
+        others are never read again and may be deleted once no reader is left in them."""
+        last = (snapshot or self._snapshot())["last"]
+        return [i for i in self.batch_ids() if i > last.get(_writer(i), -1)]
 
     def next_batch_id(self) -> int:
         ids = [i for i in self.batch_ids() if 0 <= i < STREAM_NUMBERS]
@@ -140,17 +132,32 @@ class KeyedTable:
         write before any file is committed.
         """
         self.ensure()
-        if batch_id is None:
-            batch_id = self.next_batch_id()
         reduced = self.reduce_batch(df, order)
         if guard is not None:
             reduced = guard(reduced)
-        publish_folder(reduced, self.path, f"{BATCH}={batch_id}")
+        if batch_id is not None:
+            publish_folder(reduced, self.path, f"{BATCH}={batch_id}")
+            return batch_id
+        # Another load may take the number meanwhile; then the next one is tried.
+        folder = Folder(self.spark, self.path)
+        attempt = folder.write(reduced, "parquet")
+        batch_id = self.next_batch_id()
+        while not folder.claim(attempt, f"{BATCH}={batch_id}"):
+            batch_id += 1
         return batch_id
 
     def stored(self) -> DataFrame:
+        """All rows that count: those of the newest snapshot and of later batches."""
+        return self._stored(snapshot := self._snapshot(), self.live_batches(snapshot))
+
+    def _stored(self, snapshot: dict, batches: list[int]) -> DataFrame:
         schema = StructType([*self.stored_schema.fields, StructField(BATCH, LongType(), True)])
-        return self.spark.read.schema(schema).parquet(self.path)
+        reader = self.spark.read.schema(schema)
+        folders = [f"{self.path}/{BATCH}={i}" for i in batches]
+        parts = [reader.option("basePath", self.path).parquet(*folders)] if folders else []
+        if snapshot["folder"]:
+            parts.append(reader.parquet(f"{self.path}/{snapshot['folder']}"))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Current state: one row per key, the latest write winning."""
@@ -165,11 +172,29 @@ class KeyedTable:
         self.read(columns).createOrReplaceTempView(name)
         return name
 
-    def compact(self, target_path: str) -> KeyedTable:
-        """Write the current state as batch 0 of a new table at ``target_path``."""
-        current = self._winners(self.stored(), [BATCH]).drop(BATCH)
-        current.write.mode("errorifexists").parquet(f"{target_path.rstrip('/')}/{BATCH}=0")
-        return KeyedTable(self.spark, target_path, self.schema, self.key, self.order_schema)
+    def compact(self, target_path: str | None = None) -> KeyedTable:
+        """Write the current state as one folder, by default in place, under running writers.
+        With ``target_path`` it becomes batch 0 of a new table there."""
+        if target_path:
+            current = self._winners(self.stored(), [BATCH]).drop(BATCH)
+            current.write.mode("errorifexists").parquet(f"{target_path.rstrip('/')}/{BATCH}=0")
+            return KeyedTable(self.spark, target_path, self.schema, self.key, self.order_schema)
+        snapshot = self._snapshot()
+        batches = self.live_batches(snapshot)
+        if batches:
+            folder = Folder(self.spark, self.path)
+            # Rows keep the number of their batch, which settles equal orders.
+            name = f"{SNAPSHOTS}/{uuid.uuid4().hex}"
+            self._winners(self._stored(snapshot, batches), [BATCH]).write.parquet(f"{self.path}/{name}")
+            last = {**snapshot["last"], **{_writer(i): i for i in batches}}
+            number = snapshot.get("number", 0) + 1
+            folder.put(f"{SNAPSHOTS}/{number:010d}.json", json.dumps({"folder": name, "last": last, "number": number}))
+        return self
+
+
+def _writer(batch_id: int) -> str:
+    """Loads, or the stream that a batch belongs to; each writes its batches in order."""
+    return str(batch_id // STREAM_NUMBERS)
 
 
 def bounded_guard(key: str, max_length: int) -> Callable[[DataFrame], DataFrame]:

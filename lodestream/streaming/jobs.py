@@ -26,7 +26,8 @@ from lodestream.operators.posts import project_posts, track_keywords
 from lodestream.operators.text import count_tokens
 from lodestream.operators.vmstat import metrics_of, rejects_of, tag_vmstat
 from lodestream.schemas import STORED_POST, VMSTAT_COLUMNS, VMSTAT_LEGACY_COLUMNS
-from lodestream.sinks.batches import append_batch, stream_batch
+from lodestream.session import path_exists
+from lodestream.sinks.batches import append_batch, publish_batch, stream_batch, unseen_rows
 from lodestream.sinks.files import BATCH
 from lodestream.sinks.keyed import KeyedTable
 from lodestream.streaming import sinks
@@ -51,11 +52,40 @@ def vmstat_to_table(messages: DataFrame, table: str, checkpoint: str, rejects_pa
     folder = sinks.table_folder(spark, table, metrics_of(tagged, (), columns).schema, "orc")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        number = stream_batch(checkpoint, batch_id)
+        number = stream_batch(spark, checkpoint, batch_id)
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             append_batch(rejects_of(batch, ["seq"]), rejects_path, number)
-            append_batch(metrics_of(batch, (), columns), folder, number, "orc")
+            publish_batch(metrics_of(batch, (), columns), folder, number, "orc")
+        finally:
+            batch.unpersist()
+        spark.catalog.refreshTable(table)
+
+    return [micro_batch(tagged, write, checkpoint, trigger)]
+
+
+def messages_to_table(messages: DataFrame, table: str, checkpoint: str, rejects_path: str,
+                      trigger: str | None = None) -> list[StreamingQuery]:
+    """Parse vmstat messages of every topic into a managed ORC table with one row per ``seq``;
+    lines of the wrong shape go to Parquet files under ``rejects_path``, once each too.
+
+    What is stored decides what is new, not the checkpoint. So nothing is lost or repeated when
+    the checkpoint is lost and the source offers old messages again, in any order.
+    """
+    lines = messages.select(F.col("offset").alias("seq"), "topic", F.col("key").alias("host"), F.col("value").alias("line"))
+    tagged = tag_vmstat(lines)
+    spark = messages.sparkSession
+    keep = ["seq", "topic", "host"]
+    folder = sinks.table_folder(spark, table, metrics_of(tagged, keep).schema, "orc")
+    rejects = spark.read.schema(rejects_of(tagged).schema).option("recursiveFileLookup", "true")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        number = stream_batch(spark, checkpoint, batch_id)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            known = rejects.parquet(rejects_path) if path_exists(spark, rejects_path) else rejects_of(batch).limit(0)
+            publish_batch(unseen_rows(rejects_of(batch), known, "seq"), rejects_path, number)
+            publish_batch(unseen_rows(metrics_of(batch, keep), spark.table(table), "seq"), folder, number, "orc")
         finally:
             batch.unpersist()
         spark.catalog.refreshTable(table)
@@ -227,11 +257,10 @@ def archive_partitioned(envelopes: DataFrame, path: str, checkpoint: str, trigge
                         files_per_folder: int | None = None) -> list[StreamingQuery]:
     """File raw events into folders by topic and then day (yy-MM-dd, UTC) of event time.
 
-    Events without a readable time go to the null-day folder. By default every task
-    writes its own files into each folder it touches (no shuffle). ``files_per_folder``
-    instead shuffles each batch on (topic, day, salt) with ``files_per_folder`` salt
-    values: at most that many files per folder and batch, and a hot folder (one topic
-    may carry a third of all events) is still written by that many tasks, not one.
+    Events without a readable time go to the null-day folder. A batch is dealt by folder, with
+    parts of about equal size: small folders get one file, and one that holds a third of all
+    events is split over many tasks. ``files_per_folder`` instead sets the most files of a
+    folder and batch.
     """
     event_time = epoch_millis_to_timestamp(env.header("timestamp"))
     day = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), event_time.cast("timestamp_ntz")),
@@ -240,6 +269,8 @@ def archive_partitioned(envelopes: DataFrame, path: str, checkpoint: str, trigge
     if files_per_folder:
         salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_folder))
         rows = rows.repartition("topic", "day", salt)
+    else:
+        rows = rows.hint("rebalance", F.col("topic"), F.col("day"))
     return [sinks.append_files(rows, path, checkpoint, trigger=trigger, partition_by=["topic", "day"])]
 
 
@@ -290,7 +321,7 @@ def ingest_delimited(envelopes: DataFrame, table: str, checkpoint: str, buckets:
     def write(batch: DataFrame, batch_id: int) -> None:
         env.parse_weblog(env.of_topic(batch, "weblog")).createOrReplaceTempView(view)
         batch.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH}={stream_batch(checkpoint, batch_id)}) SELECT id, name FROM {view}")
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH}={stream_batch(spark, checkpoint, batch_id)}) SELECT id, name FROM {view}")
         # The batch runs in a cloned session; drop the caller's cached file listing too.
         spark.catalog.refreshTable(table)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lodestream.sinks.batches import append_batch, stream_batch
+from lodestream.sinks.batches import append_batch, publish_batch, stream_batch, unseen_rows
 from lodestream.sinks.files import write_batch
 from lodestream.sinks.keyed import KeyedTable
 from lodestream.sources.jdbc import write_jdbc
@@ -27,26 +27,32 @@ def check_table_columns(spark: SparkSession, table: str, columns: list[str]) ->
 
 def table_folder(spark: SparkSession, table: str, schema: StructType, fmt: str) -> str:
     """Folder of the managed ``table``, which is created if it is absent. A table that exists
-    with another column list is an error."""
+    with another column list is an error. The table is set to read folders within its own, as
+    each batch of a stream is one."""
     check_table_columns(spark, table, schema.fieldNames())
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, source=fmt, schema=schema)
-    described = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'")
-    return described.first()["data_type"]
+        spark.catalog.createTable(table, source=fmt, schema=schema, recursiveFileLookup="true")
+    described = dict(spark.sql(f"DESCRIBE EXTENDED {table}").select("col_name", "data_type").collect())
+    if "recursiveFileLookup=true" not in described.get("Storage Properties", ""):
+        spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('recursiveFileLookup'='true')")
+    return described["Location"]
 
 
 def append_table(stream: DataFrame, table: str, checkpoint: str, fmt: str = "orc",
-                 trigger: str | None = None) -> StreamingQuery:
-    """Append each micro-batch to a managed catalog table, exactly once.
+                 trigger: str | None = None, key: str | None = None) -> StreamingQuery:
+    """Append each micro-batch to a managed catalog table, exactly once and all at once.
 
     The table stays an ordinary one: batch jobs and other streams may append to it too. A
-    table that exists with another column list is an error.
+    table that exists with another column list is an error. With a ``key``, rows whose key the
+    table has are left out: a source may then offer rows again, also to a stream that has lost
+    its checkpoint and starts anew.
     """
     spark = stream.sparkSession
     folder = table_folder(spark, table, stream.schema, fmt)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, folder, stream_batch(checkpoint, batch_id), fmt)
+        rows = unseen_rows(batch, spark.table(table), key) if key else batch
+        publish_batch(rows, folder, stream_batch(spark, checkpoint, batch_id), fmt)
         spark.catalog.refreshTable(table)
 
     return micro_batch(stream, write, checkpoint, trigger)
@@ -58,7 +64,7 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     """Append each micro-batch as files under ``path``, exactly once; others may add files too."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, path, stream_batch(checkpoint, batch_id), fmt, partition_by, **(options or {}))
+        append_batch(batch, path, stream_batch(batch.sparkSession, checkpoint, batch_id), fmt, partition_by, **(options or {}))
 
     return micro_batch(stream, write, checkpoint, trigger)
 
@@ -79,7 +85,7 @@ def append_jdbc(stream: DataFrame, url: str, table: str, properties: dict[str, s
         try:
             if rejects is not None:
                 select_rejects, path = rejects
-                write_batch(select_rejects(batch), path, stream_batch(checkpoint, batch_id))
+                write_batch(select_rejects(batch), path, stream_batch(batch.sparkSession, checkpoint, batch_id))
             rows = transform(batch) if transform else batch
             write_jdbc(rows, url, table, properties, mode="append", max_connections=max_connections)
         finally:
@@ -105,9 +111,9 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, order: list[Column | str
         try:
             if rejects is not None:
                 select_rejects, path = rejects
-                write_batch(select_rejects(batch), path, stream_batch(checkpoint, batch_id))
+                write_batch(select_rejects(batch), path, stream_batch(batch.sparkSession, checkpoint, batch_id))
             rows = transform(batch) if transform else batch
-            table.upsert(rows, order, batch_id=stream_batch(checkpoint, batch_id), guard=guard)
+            table.upsert(rows, order, batch_id=stream_batch(batch.sparkSession, checkpoint, batch_id), guard=guard)
         finally:
             batch.unpersist()
 
@@ -122,7 +128,7 @@ def batches_to_files(stream: DataFrame, path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         if skip_empty and batch.isEmpty():
             return
-        write_batch(compute(batch, batch_id), path, stream_batch(checkpoint, batch_id))
+        write_batch(compute(batch, batch_id), path, stream_batch(batch.sparkSession, checkpoint, batch_id))
 
     return micro_batch(stream, write, checkpoint, trigger)
 
@@ -140,7 +146,7 @@ def split_sinks(stream: DataFrame, route: Column, sinks: dict[int, str], checkpo
             if stray:
                 raise ValueError("route gave a sink number with no sink")
             for n, path in sinks.items():
-                write_batch(routed.where(F.col("_sink") == n).drop("_sink"), path, stream_batch(checkpoint, batch_id))
+                write_batch(routed.where(F.col("_sink") == n).drop("_sink"), path, stream_batch(batch.sparkSession, checkpoint, batch_id))
         finally:
             routed.unpersist()
 
