@@ -82,16 +82,18 @@ class KeyedTable:
         return sorted(int(m.group(1)) for m in found if m)
 
     def _snapshot(self) -> dict:
-        """The newest snapshot: its ``folder`` and the last batch in it of each writer."""
+        """The newest snapshot: its ``folder``, the ``loads`` in it and the ``last`` batch of each
+        stream, which writes its batches in order."""
         folder = Folder(self.spark, self.path)
         names = [n for n in folder.names(SNAPSHOTS) if n.endswith(".json")]
-        return json.loads(folder.text(f"{SNAPSHOTS}/{max(names)}")) if names else {"folder": None, "last": {}}
+        return json.loads(folder.text(f"{SNAPSHOTS}/{max(names)}")) if names else {"folder": None, "loads": [], "last": {}}
 
     def live_batches(self, snapshot: dict | None = None) -> list[int]:
         """Batches that are not part of the snapshot, by default the newest. Folders of the
         others are never read again and may be deleted once no reader is left in them."""
-        last = (snapshot or self._snapshot())["last"]
-        return [i for i in self.batch_ids() if i > last.get(_writer(i), -1)]
+        merged = snapshot or self._snapshot()
+        loads = set(merged["loads"])
+        return [i for i in self.batch_ids() if (i not in loads if i < STREAM_NUMBERS else i > merged["last"].get(_stream(i), -1))]
 
     def next_batch_id(self) -> int:
         ids = [i for i in self.batch_ids() if 0 <= i < STREAM_NUMBERS]
@@ -186,14 +188,14 @@ class KeyedTable:
             # Rows keep the number of their batch, which settles equal orders.
             name = f"{SNAPSHOTS}/{uuid.uuid4().hex}"
             self._winners(self._stored(snapshot, batches), [BATCH]).write.parquet(f"{self.path}/{name}")
-            last = {**snapshot["last"], **{_writer(i): i for i in batches}}
             number = snapshot.get("number", 0) + 1
-            folder.put(f"{SNAPSHOTS}/{number:010d}.json", json.dumps({"folder": name, "last": last, "number": number}))
+            folder.put(f"{SNAPSHOTS}/{number:010d}.json", json.dumps({
+                "number": number, "folder": name, "loads": [*snapshot["loads"], *(i for i in batches if i < STREAM_NUMBERS)],
+                "last": {**snapshot["last"], **{_stream(i): i for i in batches if i >= STREAM_NUMBERS}}}))
         return self
 
 
-def _writer(batch_id: int) -> str:
-    """Loads, or the stream that a batch belongs to; each writes its batches in order."""
+def _stream(batch_id: int) -> str:
     return str(batch_id // STREAM_NUMBERS)
 
 

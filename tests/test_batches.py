@@ -96,5 +96,8 @@ def test_compaction_under_a_running_stream(spark, tmp):
             assert sorted(tuple(r) for r in table.read().collect()) == [*((k, str(k)) for k in range(n)), *((k, str(n)) for k in range(n, n + 3))]
     finally:
         query.stop()
-    table.upsert(spark.createDataFrame([(0, "late")], schema), ["k"])
-    assert len(table.live_batches()) == 1 and table.read().where("k = 0").first().v in ("0", "late")
+    table.upsert(spark.createDataFrame([(9, "five")], schema), ["k"], batch_id=5)
+    table.compact()
+    table.upsert(spark.createDataFrame([(8, "three")], schema), ["k"], batch_id=3)
+    assert table.live_batches() == [3]
+    assert {r.v for r in table.read().where("k > 7").collect()} == {"five", "three"}

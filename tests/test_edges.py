@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 
 import pytest
@@ -73,5 +75,31 @@ def test_a_bad_field_in_any_table_fails_the_typed_load(spark, tmp):
 
 def test_an_empty_element_is_a_row(spark, tmp):
     spark.createDataFrame([("<employee/>",), ("<employee><a>1</a></employee>",)], "v string").coalesce(1).write.text(f"{tmp}/x")
-    rows = files.scan_xml_lines(spark, f"{tmp}/x", "employee", spark.createDataFrame([], "a string").schema)
+    rows = files.scan_xml_records(spark, f"{tmp}/x", "employee", spark.createDataFrame([], "a string").schema)[0]
     assert [r.a for r in rows.orderBy(F.col("a").asc_nulls_first()).collect()] == [None, "1"]
+
+
+def test_xml_elements_on_and_across_lines(spark, tmp):
+    """Made-up documents with broken elements: each good one loads, whatever stands around it."""
+    text = ("""<?xml version="1.0"?>\n<employees>\n<employee><a>1</a></employee><employee\n><a>2 &amp; \n x</a>\n<b/></employee >"""
+            """<employee><a>lost</a><employee><b> 3 </b></employee><employee><a>4</b></employee><employee/><employee k="v"><a/></employee>"""
+            """<employee><a>5</a></employee></employees>""")
+    for name, content in (("one", text), ("two", " \n<employees><employee><a>6</a></employee>\n</employees>\n"), ("three", "")):
+        os.makedirs(f"{tmp}/x/doc={name}")
+        with open(f"{tmp}/x/doc={name}/part.xml", "w") as out:
+            out.write(content)
+    schema = spark.createDataFrame([], "a string, b string").schema
+    rows, broken = files.scan_xml_records(spark, f"{tmp}/x", "employee", schema)
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([
+        ("one", "1", None), ("one", "2 & \n x", None), ("one", None, " 3 "), ("one", None, None), ("one", None, None),
+        ("one", "5", None), ("two", "6", None)], key=str)
+    assert sorted(tuple(r) for r in broken.collect()) == [
+        ("one", "<employee><a>4</b></employee>"), ("one", "<employee><a>lost</a>")]
+
+
+def test_json_lines_are_one_object_each(spark, tmp):
+    """Made-up lines: only complete objects standing alone give rows."""
+    lines = ['{"a": 1}', '{"a": 2} garbage', '{"a": 3} {"a": 4}', '{"a": 5}, {"a": 6}', '{"a": 7', "", '  {"a": null, "b": "x"} ', "[8]", "9"]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{tmp}/j")
+    assert sorted((tuple(r) for r in files.scan_json(spark, f"{tmp}/j").select("a", "b").collect()), key=str) == [
+        ("1", None), (None, "x")]

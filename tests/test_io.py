@@ -106,7 +106,7 @@ def test_json_and_xml_lines(spark, tmp):
         fh.write("<employees>\n<employee><emp_no>1</emp_no><last_name/></employee>\n"
                  "<employee><emp_no>2</emp_no><first\n<employee><first_name> X</first_name><emp_no>3</emp_no>"
                  "</employee>\r\n</employees>\n")
-    xml = sources.scan_xml_lines(spark, f"{tmp}/e.xml", "employee", EMPLOYEES_TEXT)
+    xml = sources.scan_xml_records(spark, f"{tmp}/e.xml", "employee", EMPLOYEES_TEXT)[0]
     assert sorted((r.emp_no, r.first_name, r.last_name) for r in xml.collect()) == [("1", None, None), ("3", " X", None)]
 
 
