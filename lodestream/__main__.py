@@ -31,6 +31,7 @@ JOBS = {
     "udf_sql": hr.run_udf_sql,
     "staff_directory": staff.run_staff_directory,
     "dept_pay_trend": staff.run_dept_pay_trend,
+    "career_timeline": staff.run_career_timeline,
     "employee_history": audit.run_employee_history,
     "reconcile_employees": audit.run_reconcile_employees,
     "transaction_totals": reports.run_transaction_totals,

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lodestream.session import new_work_dir, path_exists
 from lodestream.sinks.batches import publish_folder
 from lodestream.sources.files import AVRO, CSV_OPTIONS
 
@@ -69,6 +73,39 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.text(path)
 
 
+def write_even_files(df: DataFrame, path: str, order: list[str], files: int, fmt: str = AVRO) -> None:
+    """Write exactly ``files`` files, ``<path>/file_no=1`` and on, each in one folder.
+
+    Read one after another they hold all rows in the order of the columns ``order`` (nulls
+    last), and they differ by one row at most. Equal rows may run on into the next file. An
+    existing path is an error. The rows are sorted once, in parallel; only their number per
+    sorted part is collected.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    keys = [F.col(c).asc_nulls_last() for c in order]
+    work = new_work_dir(spark, "sorted")
+    # The low 33 bits count the rows of a part.
+    at = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .select(F.struct(*df.columns).alias("row"), F.spark_partition_id().alias("part"), at.alias("at")).write.parquet(work))
+    parts = spark.read.parquet(work)
+    sizes = sorted(map(tuple, parts.groupBy("part").count().collect()))
+    total = sum(n for _, n in sizes)
+    starts = dict(zip((p for p, _ in sizes), accumulate((n for _, n in sizes), initial=0), strict=False))
+    offsets = spark.createDataFrame(list(starts.items()) or [(0, 0)], "part int, start long")
+    numbered = parts.join(F.broadcast(offsets), "part").withColumn("position", F.col("start") + F.col("at") + 1)
+    numbered = numbered.select("row.*", F.expr(f"int((position * {files} + {total} - 1) div {max(total, 1)})").alias("file_no"), "position")
+    if total:
+        (numbered.repartitionById(files, F.col("file_no") - 1).sortWithinPartitions("file_no", "position").drop("position")
+         .write.partitionBy("file_no").format(fmt).save(path))
+    # With fewer rows than files some stay empty; each is written by itself.
+    filled = {-(-p * files // total) for p in range(1, total + 1)} if total < files else {*range(1, files + 1)}
+    for empty in {*range(1, files + 1)} - filled:
+        df.limit(0).coalesce(1).write.format(fmt).save(f"{path}/file_no={empty}")
+
+
 BATCH = "_batch"
 
 

@@ -10,9 +10,10 @@ DataFrame writes.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -30,6 +31,7 @@ from lodestream.session import path_exists
 from lodestream.sinks.batches import append_batch, publish_batch, stream_batch, unseen_rows
 from lodestream.sinks.files import BATCH
 from lodestream.sinks.keyed import KeyedTable
+from lodestream.sinks.ledger import post_batch
 from lodestream.streaming import sinks
 from lodestream.streaming.runner import micro_batch, with_trigger
 
@@ -154,6 +156,33 @@ def host_load(readings: DataFrame) -> DataFrame:
         F.min("free").alias("min_free"))
 
 
+def host_activity(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> list[StreamingQuery]:
+    """First and last message of every host and clock hour of each micro-batch, whatever the
+    messages hold: all that ``host_outages`` needs, in a fraction of the rows."""
+    def compute(batch: DataFrame, _id: int) -> DataFrame:
+        return batch.groupBy(F.col("key").alias("host"), floor_to_minutes("timestamp", 60).alias("hour")).agg(
+            F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+
+    return [sinks.batches_to_files(messages, path, checkpoint, compute, trigger)]
+
+
+def host_outages(activity: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Times of more than ``seconds`` (an hour at least) in which a host sent nothing.
+
+    Within one clock hour no silence is that long, so only the edges of hours are compared.
+    ``silent_to`` is null for a host that is still silent when the last message of all arrives.
+    Late, repeated and reordered messages change nothing.
+    """
+    if seconds < 3600:
+        raise ValueError("silences of less than an hour need finer activity")
+    hours = activity.groupBy("host", "hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    latest = hours.agg(F.max("last").alias("latest"))
+    following = F.lead("first").over(Window.partitionBy("host").orderBy("hour"))
+    length = F.unix_micros(F.coalesce("silent_to", "latest")) - F.unix_micros("silent_from")
+    return (hours.select("host", F.col("last").alias("silent_from"), following.alias("silent_to"))
+            .join(F.broadcast(latest)).where(length > seconds * 1_000_000).select("host", "silent_from", "silent_to"))
+
+
 def stream_values(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> list[StreamingQuery]:
     """Keep each message's value (or line) as text, appended to Parquet files."""
     return [sinks.append_files(messages.select("value"), path, checkpoint, trigger=trigger)]
@@ -193,7 +222,7 @@ def posts_to_table(posts: DataFrame, table: str, checkpoint: str, phrases: list[
 def posts_to_jdbc(posts: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
                   phrases: list[str] = TRACKED_PHRASES, trigger: str | None = None,
                   max_connections: int | None = None) -> list[StreamingQuery]:
-    """Append tracked posts to a SQL table (at-least-once)."""
+    """Append tracked posts to a SQL table, exactly once."""
     return [sinks.append_jdbc(tracked_posts(posts, phrases), url, table, properties, checkpoint, trigger,
                               max_connections=max_connections)]
 
@@ -345,6 +374,34 @@ def store_raw_events(envelopes: DataFrame, table: KeyedTable, checkpoint: str, t
     return [sinks.upsert_stream(rows, table, ["row_key"], checkpoint, trigger)]
 
 
+def post_transactions(url: str, table: str, properties: dict[str, str], checkpoint: str,
+                      quarantine_path: str) -> Callable[[DataFrame, int], None]:
+    """What ``transactions_to_jdbc`` does with each micro-batch of envelopes."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        number = stream_batch(spark, checkpoint, batch_id)
+        parsed = env.parse_transactions(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bad = parsed.where("charges IS NULL").select("event_id", "body")
+            known = (spark.read.schema(bad.schema).option("recursiveFileLookup", "true").parquet(quarantine_path)
+                     if path_exists(spark, quarantine_path) else bad.limit(0))
+            publish_batch(unseen_rows(bad, known, "event_id"), quarantine_path, number)
+            post_batch(parsed.where("charges IS NOT NULL").drop("body"), url, table, properties, number, key="event_id")
+        finally:
+            parsed.unpersist()
+
+    return write
+
+
+def transactions_to_jdbc(envelopes: DataFrame, url: str, table: str, properties: dict[str, str], checkpoint: str,
+                         quarantine_path: str, trigger: str | None = None) -> list[StreamingQuery]:
+    """Post every valid transaction event to a SQL table exactly once: ``event_id, charges,
+    date, priority``. Invalid ones go to Parquet files under ``quarantine_path``. An event that
+    is delivered again, in whatever micro-batch, is not posted again."""
+    write = post_transactions(url, table, properties, checkpoint, quarantine_path)
+    return [micro_batch(envelopes, write, checkpoint, trigger)]
+
+
 def split_sinks(envelopes: DataFrame, paths: dict[int, str], checkpoint: str, route: Column | None = None,
                 trigger: str | None = None) -> list[StreamingQuery]:
     """Drain one stream into several sinks, each event to exactly one (by ``route``)."""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from lodestream.sinks.batches import append_batch, publish_batch, stream_batch, unseen_rows
 from lodestream.sinks.files import write_batch
 from lodestream.sinks.keyed import KeyedTable
-from lodestream.sources.jdbc import write_jdbc
+from lodestream.sinks.ledger import post_batch
 from lodestream.streaming.runner import micro_batch
 
 
@@ -73,7 +73,7 @@ def append_jdbc(stream: DataFrame, url: str, table: str, properties: dict[str, s
                 trigger: str | None = None, rejects: tuple[Callable[[DataFrame], DataFrame], str] | None = None,
                 transform: Callable[[DataFrame], DataFrame] | None = None,
                 max_connections: int | None = None) -> StreamingQuery:
-    """Append each micro-batch to a SQL table (at-least-once: a retried batch may repeat).
+    """Append each micro-batch to a SQL table, exactly once (see ``sinks.ledger``).
 
     ``transform`` maps the batch to the rows to write; ``rejects`` is an optional
     (selector, path) pair whose rows go to an idempotent per-batch folder;
@@ -81,13 +81,14 @@ def append_jdbc(stream: DataFrame, url: str, table: str, properties: dict[str, s
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        number = stream_batch(batch.sparkSession, checkpoint, batch_id)
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if rejects is not None:
                 select_rejects, path = rejects
-                write_batch(select_rejects(batch), path, stream_batch(batch.sparkSession, checkpoint, batch_id))
+                write_batch(select_rejects(batch), path, number)
             rows = transform(batch) if transform else batch
-            write_jdbc(rows, url, table, properties, mode="append", max_connections=max_connections)
+            post_batch(rows, url, table, properties, number, max_connections=max_connections)
         finally:
             batch.unpersist()
 

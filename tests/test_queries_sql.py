@@ -21,6 +21,7 @@ CASES = [
     (hr.run_write_parquet, hr.WRITE_PARQUET_SQL),
     (staff.run_staff_directory, staff.STAFF_DIRECTORY_SQL),
     (staff.run_dept_pay_trend, staff.DEPT_PAY_TREND_SQL),
+    (staff.run_career_timeline, staff.CAREER_TIMELINE_SQL),
     (reports.run_phrase_trends, reports.PHRASE_TRENDS_SQL),
     (streams_batch.run_parse_vmstat, streams_batch.PARSE_VMSTAT_SQL),
     (streams_batch.run_drop_headers, streams_batch.DROP_HEADERS_SQL),
