@@ -101,7 +101,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     text. Pages without a host share one wrapper. Repeated rows are extracted one by one;
     other columns are ignored.
     """
-    own = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    # As text, ids stay exact in pandas when one is null.
+    own = pages.select(F.col("page_id").cast("long").cast("string"), "url", "html", host_of(F.col("url")).alias("host"))
     wrappers = cut_lineage(induce_wrappers(own))
     wrappers = _small(wrappers, F.length("tree") + F.length(F.array_join("slots", "")))
 
@@ -118,7 +119,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield batch[["page_id", "url"]].assign(text=out)
 
     return own.join(wrappers, "host", "left").select("page_id", "url", "html", "tree", "slots").mapInPandas(
-        extract, "page_id long, url string, text string")
+        extract, "page_id string, url string, text string").withColumn("page_id", F.col("page_id").cast("long"))
 
 
 def run_html_text(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,6 +20,8 @@ from lodestream.plans.tables import read_table
 
 UNDETERMINED = "und"
 WIDTHS = (2, 3, 4)
+# Characters of a labelled text that training sees.
+SAMPLE_CHARS = 1024
 # ASCII capitals count as small letters, digits and controls as blanks.
 FOLD = np.array([b + 32 if 65 <= b <= 90 else 32 if b < 32 or 48 <= b <= 57 else b
                  for b in range(256)], dtype=np.uint8)
@@ -125,16 +127,16 @@ def fit_language_model(labelled: DataFrame, *, max_docs: int = 4000) -> ByteConv
     """Train on at most about ``max_docs`` rows of ``labelled`` (doc_id, text, lang), spread
     evenly over its languages. Without any labelled text there is no model (None)."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in
-              labelled.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"))
-              .limit(200).collect()}
+    counts = {r["lang"]: r["count"] for r in labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()}
     if not counts:
         return None
     each = max(1, max_docs // len(counts))
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, each / n))])
     slot = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    rows = usable.where(slot <= share[F.col("lang")]).select("doc_id", "lang", "text").limit(
-        2 * max_docs).collect()
+    # Only a stretch from anywhere in the text is fetched: training takes a few windows of each.
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    rows = (usable.where(slot <= share[F.col("lang")])
+            .select("doc_id", "lang", F.substr("text", start, F.lit(SAMPLE_CHARS)).alias("text")).limit(2 * max_docs).collect())
     if not rows:
         return None
     rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"]))

@@ -25,10 +25,12 @@ MAIN_NAMES = frozenset("article content entry main post story".split())
 SIDE_ROLES = frozenset("banner complementary contentinfo navigation search".split())
 # Comments, declarations, elements with raw text, and tags with their attributes.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<raw>script|style|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-                    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)""",
+                    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)""",
                     re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+ARTICLE = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
+
 # Elements nested deeper than this count as part of the one above them.
 MAX_DEPTH = 100
 
@@ -67,7 +69,20 @@ def is_aside(tag: str, rest: str) -> bool:
 
 def read_page(source: str) -> tuple[list[Block], Tree]:
     """Text blocks outside of asides in page order, and the tree of block elements around
-    them, in which an article or main element is a leaf and equal neighbours are one node."""
+    them, in which an article or main element is a leaf and equal neighbours are one node.
+
+    Names such as "sidebar" may also stand on an element around the whole page. So where they
+    would hide all of its articles, only elements made for asides are left out.
+    """
+    found = _read(source, True)
+    if ARTICLE.search(source) and not any(b.in_article for b in found[0]):
+        plain = _read(source, False)
+        if any(b.in_article for b in plain[0]):
+            return plain
+    return found
+
+
+def _read(source: str, by_name: bool) -> tuple[list[Block], Tree]:
     blocks: list[Block] = []
     text: list[str] = []
     # Of each open element: tag, in an aside, in an article, number of its tree node.
@@ -108,7 +123,7 @@ def read_page(source: str) -> tuple[list[Block], Tree]:
         if not inline:
             _close_open_paragraph(stack, tag)
         _, aside, article, node = stack[-1]
-        hidden = aside or is_aside(tag, match["rest"])
+        hidden = aside or is_aside(tag, match["rest"] if by_name and tag not in ("html", "body") else "")
         if hidden and not aside:
             flush()
         if not inline and not hidden and not article and len(stack) <= MAX_DEPTH:

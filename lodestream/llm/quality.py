@@ -20,6 +20,8 @@ MAX_REPEATED_PERCENT = 50
 MIN_KEPT_PERCENT = 60
 # One symbol for so many words at most.
 WORDS_PER_SYMBOL = 4
+# One boilerplate phrase fails a line of up to so many words.
+WORDS_PER_PHRASE = 20
 NAVIGATION = (r"(?i)^[^\p{L}]*(home|menu|log ?in|sign (in|up)|register|search|next|previous|back to top|share( this)?|"
               r"read more|click here|subscribe|follow us|skip to content)[^\p{L}]*$")
 BOILERPLATE = (r"(?i)lorem ipsum|enable javascript|javascript is (disabled|required)|cookie policy|privacy policy|"
@@ -57,7 +59,7 @@ def line_passes(line: Column) -> Column:
     symbols = F.regexp_count(line, F.lit(SYMBOLS))
     shouted = F.regexp_count(line, F.lit(r"\p{Lu}{2,}[^\p{L}\s]*!"))
     return ((symbols * WORDS_PER_SYMBOL <= words) & (shouted * 2 <= words)
-            & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE))
+            & ~line.rlike(NAVIGATION) & (F.regexp_count(line, F.lit(BOILERPLATE)) * WORDS_PER_PHRASE < F.greatest(words, F.lit(1))))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestream.llm.common import cut_lineage
@@ -74,16 +74,21 @@ def fingerprint_sets(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"row_key": rows["row_key"], "doc_id": rows["doc_id"], "n_shingles": sizes,
                                     "set_id": _signed(ids), "bands": bands})
 
-    return docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("long"), "text").mapInPandas(
-        measure, "row_key long, doc_id long, n_shingles long, set_id long, bands array<long>")
+    # As text, ids stay exact in pandas when one is null.
+    return docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
+        measure, "row_key long, doc_id string, n_shingles long, set_id long, bands array<long>").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def _blocks(prints: DataFrame) -> DataFrame:
     """``set_id, block`` of all sets that share a band value with another set."""
-    bands = prints.where("n_shingles > 0").select("set_id", F.explode("bands").alias("band"))
-    # Each set is tied to the first one of its band; the rows of a band are streamed.
-    first = F.min("set_id").over(Window.partitionBy("band").orderBy("set_id"))
-    return connected_components(bands.select(F.col("set_id").alias("a"), first.alias("b"))).toDF("set_id", "block")
+    # Equal sets are merged first, so copies add nothing to a band, however many they are.
+    sets = prints.where("n_shingles > 0").groupBy("set_id").agg(F.first("bands").alias("bands"))
+    bands = cut_lineage(sets.select("set_id", F.explode("bands").alias("band")))
+    # Each set is tied to the first one of its band, which is found before the shuffle.
+    first = bands.groupBy("band").agg(F.min("set_id").alias("first"), F.count("*").alias("members")).where("members > 1")
+    return connected_components(bands.join(first, "band").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+                                ).toDF("set_id", "block")
 
 
 def _join_blocks(docs: DataFrame, prints: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -143,12 +148,13 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     first = full.groupBy("joined_id").agg(F.min(order)["row_key"].alias("kept_key"))
     dropped = full.join(first, "joined_id").where("row_key <> kept_key").select("row_key").distinct()
     repeated = rows.groupBy("row_key").count().where("count > 1").select("row_key")
-    keyed = docs.withColumn("row_key", _row_key()).join(_small(dropped), "row_key", "left_anti")
+    # The row travels as one column, whatever its own columns are called.
+    keyed = docs.select(_row_key().alias("row_key"), F.struct(*docs.columns).alias("row")).join(_small(dropped), "row_key", "left_anti")
     if repeated.isEmpty():
-        return keyed.select(*docs.columns)
+        return keyed.select("row.*")
     repeated = _small(repeated)
     return keyed.join(repeated, "row_key", "left_anti").unionByName(
-        keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(*docs.columns)
+        keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select("row.*")
 
 
 def run_shingle_join(spark: SparkSession, tables: str) -> DataFrame:

@@ -236,9 +236,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, with_prefixes: bool = False
             yield out
 
     text = F.coalesce("text", F.lit(""))
-    schema = "doc_id long, n_bytes long, n_tokens long" + ", prefix_tokens array<int>" * with_prefixes
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"),
-                       F.octet_length(text).cast("long").alias("n_bytes")).mapInPandas(count, schema)
+    # As text, ids stay exact in pandas when one is null.
+    schema = "doc_id string, n_bytes long, n_tokens long" + ", prefix_tokens array<int>" * with_prefixes
+    return docs.select(F.col("doc_id").cast("long").cast("string"), text.alias("text"),
+                       F.octet_length(text).cast("long").alias("n_bytes")).mapInPandas(count, schema).withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def tokens_before(prefix_tokens: Column, n_chars: int) -> Column:

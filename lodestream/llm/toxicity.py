@@ -22,6 +22,14 @@ from lodestream.plans.tables import read_table
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
+# Sentences with a lower score than this do not count towards their document's.
+LEAST_EVIDENCE = 0.1
+
+
+def lower_letters(text: str) -> str:
+    """The text in lower case, letter by letter, so that every place in it stays where it is."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
 def features(sentence: str) -> set[str]:
@@ -40,18 +48,20 @@ class SentenceModel:
 
     def document(self, text: str, locate: bool = False) -> tuple[float, list[tuple[int, int, float]]]:
         """Noisy-or score of a text and, if asked, its sentences scored 0.5 or more."""
-        clean, found, plain = 0.0, [], 0
+        clean, found = 0.0, []
         get = self.weights.get
-        for sentence in SENTENCE.finditer(text.lower() if len(text.lower()) == len(text) else text):
-            known = [w for w in map(get, features(sentence[0])) if w is not None]
-            if not known:
-                plain += 1
-                continue
-            z = self.bias + sum(known)
-            clean -= np.logaddexp(0, z)
-            if locate and z >= 0:
-                found.append((sentence.start(), sentence.end(), float(1 / (1 + np.exp(-z)))))
-        clean -= plain * np.logaddexp(0, self.bias)
+        scores: dict[str, float] = {}
+        for sentence in SENTENCE.finditer(lower_letters(text)):
+            score = scores.get(sentence[0])
+            if score is None:
+                known = [w for w in map(get, features(sentence[0])) if w is not None]
+                score = scores[sentence[0]] = float(1 / (1 + np.exp(-self.bias - sum(known)))) if known else 0.0
+                # A sentence says nothing new when repeated, and nothing at all below this
+                # score: otherwise any long text would turn toxic by its length.
+                if score >= LEAST_EVIDENCE:
+                    clean += np.log1p(-min(score, 1 - 1e-12))
+            if locate and score >= 0.5:
+                found.append((sentence.start(), sentence.end(), score))
         return float(-np.expm1(clean)), found
 
 
@@ -128,8 +138,10 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [min(max(s, 0.0), 1.0) for s, _ in found],
                                 "spans": [[{"start": a, "end": b, "score": p} for a, b, p in x] for _, x in found]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        score, "doc_id long, score double, spans array<struct<start:int,end:int,score:double>>")
+    # As text, ids stay exact in pandas when one is null.
+    return docs.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
+        score, "doc_id string, score double, spans array<struct<start:int,end:int,score:double>>").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def run_toxicity(spark: SparkSession, tables: str) -> DataFrame:

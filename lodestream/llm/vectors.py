@@ -70,8 +70,9 @@ def distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
                 packed.append(values.tobytes() if good else None)
             yield pd.DataFrame({"vec_id": batch["vec_id"], "vector": packed})
 
-    rows = cut_lineage(embeddings.select(F.col("vec_id").cast("long"), "embedding")
-                       .mapInPandas(pack, "vec_id long, vector binary")
+    # As text, ids stay exact in pandas when one is null.
+    rows = cut_lineage(embeddings.select(F.col("vec_id").cast("long").cast("string"), "embedding")
+                       .mapInPandas(pack, "vec_id string, vector binary").withColumn("vec_id", F.col("vec_id").cast("long"))
                        .withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))))
     once = cut_lineage(rows.where("key IS NOT NULL").groupBy("key").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies")))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from lodestream.llm import language, toxicity
+from lodestream.llm import html_text, language, shingle_join, token_counts, toxicity, vectors
+from lodestream.llm.pieces import tokenizer_file
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -55,3 +56,21 @@ def test_toxicity_of_documents(spark, sf):
 def test_no_labels(spark):
     docs = documents(spark, ["some text"], toxic=[None])
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs)).first()["score"] < 0.5
+
+
+def test_length_and_odd_letters_do_not_make_a_text_toxic():
+    # Made-up weights; "zorg" stands for an insult.
+    model = toxicity.SentenceModel({"zorg": 12.0, "line": 2.0}, -7.0)
+    clean = "A calm line. Nothing to say here. "
+    assert model.document(clean * 150_000)[0] < 0.5
+    assert model.document("".join(f"Calm line {i}. " for i in range(150_000)))[0] < 0.5
+    assert model.document("You ZORG now")[0] > 0.9 and model.document("You ZORG now in İzmir", True)[1][0][:2] == (0, 21)
+
+
+def test_ids_stay_exact_beside_null_ones(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "some words"), (None, "more words")], "doc_id long, text string")
+    for rows in (toxicity.score_toxicity(docs, toxicity.SentenceModel({}, -9.0)), language.predict_language(docs, None),
+                 shingle_join.link_documents(docs), token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json")),
+                 html_text.extract_text(docs.selectExpr("doc_id AS page_id", "'u' AS url", "text AS html")),
+                 vectors.link_vectors(docs.selectExpr("doc_id AS vec_id", "array(1f, 2f) AS embedding"))):
+        assert {r[0] for r in rows.select(next(c for c in rows.columns if c.endswith("_id"))).collect()} == {None, 2**60 + 1}

@@ -42,7 +42,9 @@ def test_long_pages_without_the_wrapper(spark):
 
 def test_odd_pages(spark):
     cases = {"": "", "plain < text": "plain < text", "<p>a<p>b": "a\nb", "<article>cut off <b": "cut off",
-             "<script>never closed": "", "<p title='a>b'>x</p>": "x", "<div>a<span class=ad>b</span>c</div>": "a\nc"}
+             "<script>never closed": "", "<p title='a>b'>x</p>": "x", "<div>a<span class=ad>b</span>c</div>": "a\nc",
+             "<body class='has-sidebar'><div class=with-sidebar><article>x</article></div><nav>n</nav></body>": "x",
+             "<p title=Bob's>x</p><p>it's</p>": "x\nit's", "<p title = 'a>b' class=\"c>\">x</p>": "x"}
     rows = [(i, None, source, None, None) for i, source in enumerate(cases)] + [(99, "u", None, None, None)]
     got = extracted(spark, rows)
     assert [got[i][1] for i in range(len(cases))] == list(cases.values())

@@ -44,6 +44,12 @@ def test_lines_are_cleaned_first(spark):
     assert not rows[1]["kept"] and not rows[2]["kept"]
 
 
+def test_a_phrase_fails_short_lines_only(spark):
+    texts = [f"{PLAIN} See our privacy policy for more.", f"{PLAIN}\nSee our privacy policy for more."]
+    rows = {r["doc_id"]: r["clean_text"] for r in quality.judge_documents(documents(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: PLAIN}
+
+
 def luhn(digits: str) -> bool:
     double = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in double) % 10 == 0

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lodestream.llm import prefix_tree, shingle_join, tasks
 from lodestream.llm.graph import connected_components
@@ -71,10 +72,10 @@ def test_prefix_tree_joins_what_pairs_join():
 
 def test_one_document_of_each_group_stays(spark):
     texts = ["the same few words in here", "The same few words in here", None, "", "other words"]
-    docs = documents(spark, texts)
+    docs = documents(spark, texts).withColumn("row_key", F.lit("own"))
     kept = shingle_join.keep_one_per_group(docs.union(docs))
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4]
+    assert sorted((r["doc_id"], r["row_key"]) for r in kept.collect()) == [(i, "own") for i in (0, 2, 3, 4)]
 
 
 def test_one_document_stays_where_ids_repeat_or_are_missing(spark):
