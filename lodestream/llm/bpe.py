@@ -22,13 +22,14 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestream.llm.common import release_memory
 from lodestream.llm.pieces import SPLIT_PATTERN, load_ranks, sure_units, tokenizer_file
 from lodestream.plans.tables import read_table
 
 CHUNK, OVERLAP = 20_000, 500
-MAX_CACHED_UNITS = 150_000
+MAX_CACHED_UNITS = 75_000
 # Rows and bytes of ids that a task hands on at once.
-BATCH_ROWS, BATCH_BYTES = 1000, 1 << 22
+BATCH_ROWS, BATCH_BYTES = 500, 1 << 22
 # Between two visible characters, a blank starts a piece whatever stands further off.
 SURE = regex.compile(r"\S \S")
 DIGESTS = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
@@ -79,7 +80,9 @@ def own_part(chunk: str, size: int, overlap: int, is_first: bool, is_last: bool)
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        for start in range(0, len(batch), BATCH_ROWS):
+            yield from zip(*(c.to_pylist() for c in batch.slice(start, BATCH_ROWS).columns), strict=True)
+        release_memory()
 
 
 def _batches(rows: Iterator[tuple], kinds: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:

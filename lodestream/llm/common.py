@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,12 @@ SPACE_CLASS = r"[\x20\x09-\x0D]"
 WORD_CLASS = r"[^\x20\x09-\x0D]"
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of past batches; tasks call it between large ones, as a
+    worker process lives on and would hold the most it ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which all executors share. Only a local
     session without one gets a scratch folder."""

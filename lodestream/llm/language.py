@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestream.llm.common import id_remainder
+from lodestream.llm.common import id_remainder, release_memory
 from lodestream.plans.tables import read_table
 
 UNDETERMINED = "und"
@@ -152,6 +152,7 @@ def language_of(model: ByteConvNet | None) -> Column:
                 for i, share in _vote(model, texts, letters):
                     langs[i], scores[i] = model.labels[int(share.argmax())], min(1.0, float(share.max()))
             yield pd.DataFrame({"lang_pred": langs, "score": scores})
+            release_memory()
 
     # Declared non-deterministic so that a filter on the result doesn't score texts twice.
     scored = F.pandas_udf(score, "lang_pred string, score double").asNondeterministic()
