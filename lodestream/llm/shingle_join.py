@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestream.llm.common import cut_lineage
+from lodestream.llm.common import cut_lineage, release_memory
 from lodestream.llm.graph import connected_components
 from lodestream.llm.prefix_tree import linked_sets
 from lodestream.llm.shingles import mix_bits, shingle_sets
@@ -73,6 +73,7 @@ def fingerprint_sets(docs: DataFrame) -> DataFrame:
                         bands[i] = row
                 yield pd.DataFrame({"row_key": rows["row_key"], "doc_id": rows["doc_id"], "n_shingles": sizes,
                                     "set_id": _signed(ids), "bands": bands})
+            release_memory()
 
     # As text, ids stay exact in pandas when one is null.
     return docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(
@@ -82,13 +83,12 @@ def fingerprint_sets(docs: DataFrame) -> DataFrame:
 
 def _blocks(prints: DataFrame) -> DataFrame:
     """``set_id, block`` of all sets that share a band value with another set."""
-    # Equal sets are merged first, so copies add nothing to a band, however many they are.
-    sets = prints.where("n_shingles > 0").groupBy("set_id").agg(F.first("bands").alias("bands"))
-    bands = cut_lineage(sets.select("set_id", F.explode("bands").alias("band")))
-    # Each set is tied to the first one of its band, which is found before the shuffle.
-    first = bands.groupBy("band").agg(F.min("set_id").alias("first"), F.count("*").alias("members")).where("members > 1")
-    return connected_components(bands.join(first, "band").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
-                                ).toDF("set_id", "block")
+    bands = prints.where("n_shingles > 0").select("set_id", F.explode("bands").alias("band"))
+    # Each set is tied to the first one of its band. Tasks reduce their own rows of a band before
+    # the shuffle, and bands of one set, copies of a text included, need no link.
+    first = bands.groupBy("band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    links = bands.join(first, "band").where("set_id > first").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    return connected_components(links).toDF("set_id", "block")
 
 
 def _join_blocks(docs: DataFrame, prints: DataFrame, blocks: DataFrame) -> DataFrame:
