@@ -3,5 +3,5 @@
 Every stream job takes its checkpoint folder as a parameter; with it, file and table
 sinks are exactly-once and a restarted job resumes where it stopped. Outputs written
 from ``foreachBatch`` go to one folder per batch id, replaced on replay, so they are
-idempotent as well; JDBC and bucketed-table appends are at-least-once.
+idempotent as well, and SQL appends are noted in a ledger table.
 """
