@@ -59,7 +59,7 @@ def line_passes(line: Column) -> Column:
     symbols = F.regexp_count(line, F.lit(SYMBOLS))
     shouted = F.regexp_count(line, F.lit(r"\p{Lu}{2,}[^\p{L}\s]*!"))
     return ((symbols * WORDS_PER_SYMBOL <= words) & (shouted * 2 <= words)
-            & ~line.rlike(NAVIGATION) & (F.regexp_count(line, F.lit(BOILERPLATE)) * WORDS_PER_PHRASE < F.greatest(words, F.lit(1))))
+            & ~line.rlike(NAVIGATION) & (~line.rlike(BOILERPLATE) | (F.regexp_count(line, F.lit(BOILERPLATE)) * WORDS_PER_PHRASE < words)))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
