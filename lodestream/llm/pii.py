@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestream.llm.arrays import bind, cut, running, text_blocks
 from lodestream.llm.common import cut_lineage
 from lodestream.plans.tables import read_table
 
@@ -36,17 +37,13 @@ def locate(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches: start, end (code points), value and the words before."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The stretches between matches give their places and contexts.
-    pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("value"))
-    add = lambda done, x: F.struct(
-        (done["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("at"),
-        F.concat(done["spans"], F.array(F.struct(
-            (done["at"] + F.length(x["gap"])).cast("int").alias("start"),
-            (done["at"] + F.length(x["gap"]) + F.length(x["value"])).cast("int").alias("end"), x["value"].alias("value"),
-            F.lower(F.substring_index(F.rtrim(x["gap"]), " ", -CONTEXT_WORDS)).alias("context")))).alias("spans"))
-    none = F.array().cast(SPANS)
-    spans = F.aggregate(F.filter(pairs, lambda x: x["value"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    pairs = F.filter(F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("value")), lambda x: x["value"].isNotNull())
+    ends = lambda pairs: running(F.transform(pairs, lambda x: (F.length(x["gap"]) + F.length(x["value"])).cast("long")),
+                                 lambda a, b: a + b)
+    spans = bind(pairs, lambda pairs: F.zip_with(pairs, ends(pairs), lambda x, end: F.struct(
+        (end - F.length(x["value"])).cast("int").alias("start"), end.cast("int").alias("end"), x["value"].alias("value"),
+        F.lower(F.substring_index(F.rtrim(x["gap"]), " ", -CONTEXT_WORDS)).alias("context"))))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def _digits(value: Column) -> Column:
@@ -65,6 +62,23 @@ def known_forms(text: Column) -> dict[str, Column]:
     }
 
 
+def without_overlaps(spans: Column, taken: Column) -> Column:
+    """The ``spans`` that share no character with one of ``taken``, in order.
+
+    In one sorted sweep: a span is free if all taken ones that start before its end also end
+    before its start.
+    """
+    none = F.lit(None).cast(SPANS[6:-1])
+    marks = F.sort_array(F.concat(
+        F.transform(taken, lambda t: F.struct(t["start"].alias("at"), F.lit(1).alias("turn"), t["end"].cast("long").alias("reach"),
+                                              none.alias("span"))),
+        F.transform(spans, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("turn"), F.lit(0).cast("long").alias("reach"),
+                                              s.alias("span")))))
+    swept = bind(marks, lambda marks: F.zip_with(marks, running(marks["reach"], F.greatest), lambda m, reach: F.when(
+        reach <= m["span"]["start"], m["span"])))
+    return F.when((F.size(spans) > 0) & (F.size(taken) > 0), F.filter(swept, lambda s: s.isNotNull())).otherwise(spans)
+
+
 def find_forms(docs: DataFrame) -> DataFrame:
     """Per row its key, the spans of each kind, and all other long numbers; without the text."""
     text = F.coalesce("text", F.lit(""))
@@ -72,9 +86,7 @@ def find_forms(docs: DataFrame) -> DataFrame:
     numbers = F.when(text.rlike("[0-9]"), locate(text, NUMBER)).otherwise(F.array().cast(SPANS))
     rows = cut_lineage(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id",
                                    *[forms[k].alias(k) for k in KINDS], numbers.alias("number")))
-    taken = F.concat(*KINDS)
-    free = F.filter("number", lambda n: ~F.exists(taken, lambda t: (t["start"] < n["end"]) & (n["start"] < t["end"])))
-    return rows.withColumn("number", free)
+    return rows.withColumn("number", without_overlaps(F.col("number"), F.concat(*KINDS)))
 
 
 def _trusted_patterns(known: DataFrame) -> DataFrame:
@@ -152,6 +164,25 @@ def _all_spans() -> Column:
         place(x["kind"]).alias("place"), x["start"].alias("start"), x["end"].alias("end"))))
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with the name of its kind for each span; where two overlap, the first covers both."""
+    names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
+    ordered = F.sort_array(F.transform(spans, lambda x: F.struct(x["start"], x["end"], x["place"])))
+
+    def hide(spans: Column, reach: Column, blocks: Column) -> Column:
+        def piece(x: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            return F.when(x["start"] < before, "").otherwise(
+                F.concat(cut(blocks, before, x["start"]), F.get(names, x["place"])))
+
+        rest = F.substr(text, (F.get(reach, F.size(reach) - 1) + 1).cast("int"))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    return bind(ordered, lambda spans: bind(
+        running(F.transform(spans, lambda x: x["end"].cast("long")), F.greatest),
+        lambda reach: bind(text_blocks(text), lambda blocks: hide(spans, reach, blocks))))
+
+
 def mask_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with each span of their text replaced by its kind in brackets."""
     spans = (find_personal_data(docs).select("row_key", _all_spans().alias("spans")).where(F.size("spans") > 0)
@@ -159,19 +190,10 @@ def mask_documents(docs: DataFrame) -> DataFrame:
     spans = cut_lineage(spans)
     if spans.count() <= MAX_BROADCAST_ROWS:
         spans = F.broadcast(spans)
-    # In order of their starts; where two kinds overlap, the first one covers both.
-    ordered = F.array_sort(F.transform("spans", lambda x: F.struct(x["start"], x["end"], x["place"])))
-    names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    hide = lambda done, x: F.when(x["start"] < done["at"], F.struct(
-        F.greatest(done["at"], x["end"]).alias("at"), done["parts"].alias("parts"))).otherwise(F.struct(
-            x["end"].alias("at"), F.concat(done["parts"], F.array(
-                F.substring(F.col("text"), done["at"] + 1, x["start"] - done["at"]), F.get(names, x["place"]))).alias("parts")))
-    masked = F.aggregate(ordered, start, hide, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substr(F.col("text"), done["at"] + 1)))
-    columns = [F.when(F.col("spans").isNotNull(), masked).otherwise(F.col("text")).alias(c) if c == "text" else F.col(c)
-               for c in docs.columns]
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(spans, "row_key", "left").select(*columns)
+    rows = (docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+            .join(spans, "row_key", "left"))
+    masked = F.when(F.col("spans").isNotNull(), _masked(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
+    return rows.select(*[(masked if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def run_pii(spark: SparkSession, tables: str) -> DataFrame:

@@ -113,6 +113,25 @@ def test_masking(calls):
     assert rows[21] == "We sold 555-010-8888 units" and rows[22] is None
 
 
+def test_many_identifiers_in_one_text(spark):
+    # Made-up addresses and numbers, on both sides of every block border, with wide characters.
+    many = [f"é☃ 10.{i % 250}.{i % 7}.{i % 99} or a{i}@b.cd, 555-010-{i % 9000 + 1000}; " for i in range(40_000)]
+    docs = documents(spark, ["".join(many), "😀" * 600 + "a@b.cd" + "x " * 600 + "1.2.3.4"])
+    rows = {r["doc_id"]: r for r in pii.find_personal_data(docs).select(
+        "doc_id", pii._written(pii._all_spans()).alias("spans"), F.size("number").alias("free")).collect()}
+    assert rows[0]["spans"] == ",".join(spans("".join(many))) and rows[0]["free"] == len(many)
+    masked = {r["doc_id"]: r["text"] for r in pii.mask_documents(docs).collect()}
+    assert masked[0] == "".join(f"é☃ [ip] or [email], 555-010-{i % 9000 + 1000}; " for i in range(40_000))
+    assert masked[1] == "😀" * 600 + "[email]" + " x" * 599 + " [ip]"
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "to a@b.cd", "s", 5, "r"), (None, None, None, None, None)],
+                                 "doc_id long, text string, spans string, row_key int, row string")
+    assert {tuple(r) for r in pii.mask_documents(docs).collect()} == {
+        (1, "to [email]", "s", 5, "r"), (None, None, None, None, None)}
+
+
 def test_documents_table(spark, sf):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf}/documents.parquet").collect()}
     for row in pii.run_pii(spark, sf).collect():
