@@ -37,6 +37,7 @@ JOBS = {
     "transaction_totals": reports.run_transaction_totals,
     "phrase_trends": reports.run_phrase_trends,
     "customer_spending": reports.run_customer_spending,
+    "mention_rank": reports.run_mention_rank,
     "files_to_keyed": ingest.run_files_to_keyed,
     "files_to_keyed_bounded": ingest.run_files_to_keyed_bounded,
     "keyed_read_strings": ingest.run_keyed_read_strings,

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestream.functions.keywords import TRACKED_PHRASES
-from lodestream.operators import envelopes, posts, purchases
+from lodestream.operators import envelopes, mentions, posts, purchases
 from lodestream.plans.tables import read_table
 from lodestream.session import new_work_dir
 from lodestream.sinks.files import write_parquet
@@ -38,6 +38,11 @@ def run_customer_spending(spark: SparkSession, root: str) -> DataFrame:
     return purchases.customer_spending(read_table(spark, root, "customer"), read_table(spark, root, "orders"))
 
 
+def run_mention_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Users of the post stream ranked by who mentions them."""
+    return mentions.mention_rank(read_table(spark, root, "posts"), new_work_dir(spark, "mentions"))
+
+
 # The same reports in SQL (DuckDB dialect); the tests compare each job with its statement.
 PHRASES_SQL = ", ".join(f"('{p}', {p.split()})" for p in TRACKED_PHRASES)
 
@@ -60,3 +65,19 @@ FROM orders JOIN customer ON o_custkey = c_custkey
 WHERE o_orderdate IS NOT NULL AND o_totalprice IS NOT NULL
 WINDOW w AS (PARTITION BY c_custkey ORDER BY o_orderdate, o_orderkey)
 """
+
+MENTION_RANK_SQL = """
+WITH RECURSIVE found AS (
+  SELECT DISTINCT lower(user_handle) AS author,
+         lower(unnest(regexp_extract_all(text, '(^|[^\\p{L}\\p{Nd}_])@([\\p{L}\\p{Nd}_]+)', 2))) AS user_name FROM posts),
+links AS (SELECT *, 0.85::DOUBLE / count(*) OVER (PARTITION BY author) AS share FROM found WHERE author <> user_name),
+users AS (SELECT lower(user_handle) AS user_name FROM posts UNION SELECT user_name FROM found),
+arrived(step, user_name, amount) AS (
+  SELECT 0, user_name, 1.0::DOUBLE FROM users
+  UNION ALL
+  SELECT step + 1, l.user_name, sum(amount * share) FROM arrived a JOIN links l ON l.author = a.user_name
+  WHERE step < 170 GROUP BY step, l.user_name)
+SELECT user_name, (SELECT count(*) FROM links l WHERE l.user_name = a.user_name) AS mentioned_by,
+       sum(amount) / (SELECT sum(amount) FROM arrived) AS rank
+FROM arrived a GROUP BY user_name
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
+from lodestream.operators.mentions import mention_rank
 from lodestream.operators.purchases import customer_spending
 from lodestream.operators.posts import phrase_trends
 from lodestream.plans import reports
@@ -84,3 +86,31 @@ def test_host_load_counts_late_and_repeated_messages_once(spark, tmp):
         finish(*jobs.host_readings_to_keyed(messages, table, f"{tmp}/cp"))
     five, nine = dt.datetime(2026, 3, 1, 5), dt.datetime(2026, 3, 1, 9)
     assert_same(jobs.host_load(table.read()), [("web1", five, 2, 85.0, 10, 900), ("web1", nine, 1, 50.0, 10, 1000)])
+
+
+def test_mention_rank_solves_its_equation(spark, tmp):
+    # Made-up posts: a circle, a self-mention, mail addresses, repeats, letters of other scripts.
+    texts = [("Ann", "@bo hi @BO and @Ann, @x1 @x2"), ("ann", "ask @x_3."), ("bo", "@@ann x@cy_1 a_@ann"), ("bo", "@x1,@x2"),
+             ("cy_1", "(@Ann)@bo"), ("dee", None), ("dee", ""), ("Eé", "@ @Bo@cy_1 @żółw!"), ("bo", "@x1,@x2")]
+    now = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    posts = spark.createDataFrame([(i, now, who, None, text, now) for i, (who, text) in enumerate(texts)], POSTS)
+    links = {"ann": ["bo", "x1", "x2", "x_3"], "bo": ["ann", "x1", "x2"], "cy_1": ["ann", "bo"], "eé": ["bo", "żółw"],
+             "dee": [], "żółw": [], "x1": [], "x2": [], "x_3": []}
+    users = list(links)
+    flow = np.array([[(b in links[a]) / len(links[a]) if links[a] else 1 / len(users) for a in users] for b in users])
+    ranks = np.linalg.solve(np.eye(len(users)) - 0.85 * flow, np.full(len(users), 0.15 / len(users)))
+    got = {r["user_name"]: r for r in mention_rank(posts, f"{tmp}/steps").collect()}
+    assert set(got) == set(users)
+    for user, rank in zip(users, ranks, strict=True):
+        assert got[user]["rank"] == pytest.approx(rank, rel=1e-9)
+        assert got[user]["mentioned_by"] == sum(user in named for named in links.values())
+    assert mention_rank(posts.limit(0), f"{tmp}/none").isEmpty()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_mention_rank_matches_sql(spark, data_dir, scale):
+    folder = str(data_dir / scale)
+    got = sorted(tuple(r) for r in reports.run_mention_rank(spark, folder).collect())
+    expected = sorted(duck_for(folder).execute(reports.MENTION_RANK_SQL).fetchall())
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
+    assert [r[2] for r in got] == pytest.approx([r[2] for r in expected], rel=1e-9)
