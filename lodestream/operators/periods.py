@@ -83,11 +83,13 @@ def dept_pay_trend(salaries: DataFrame, dept_emp: DataFrame, days: Sequence[dt.d
     """Employees, average and median salary per day and department.
 
     A member of several departments counts in each, once. Employees without a salary on a
-    day are not counted on it. Joining on (emp_no, day) spreads even a huge department.
+    day are not counted on it. Joining on (emp_no, day) spreads even a huge department. The
+    join is a merge join, as both sides hold many times more rows than their tables' sizes
+    suggest: a broadcast would bring one of them whole to the driver.
     """
     pay = (on_days(salaries.where(F.col("salary").isNotNull()), days).groupBy("emp_no", "day")
            .agg(F.max(F.struct("from_date", "salary"))["salary"].alias("salary")))
     members = on_days(dept_emp, days).select("emp_no", "day", "dept_no").distinct()
-    return members.join(pay, ["emp_no", "day"]).groupBy("day", "dept_no").agg(
+    return members.join(pay.hint("merge"), ["emp_no", "day"]).groupBy("day", "dept_no").agg(
         F.count(F.lit(1)).alias("employees"), F.avg("salary").alias("avg_salary"),
         F.median("salary").alias("median_salary"))

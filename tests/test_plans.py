@@ -3,7 +3,7 @@ in the user-defined function."""
 
 from __future__ import annotations
 
-from lodestream.plans import hr, ingest, streams_batch
+from lodestream.plans import hr, ingest, staff, streams_batch
 
 
 def plan(df) -> str:
@@ -62,3 +62,12 @@ def test_high_earners_shuffles_each_side_once_without_broadcast(spark, sf):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_pay_trend_broadcasts_no_rows_per_day(spark, tmp):
+    period = "DATE'1990-01-01' AS from_date", "DATE'9999-01-01' AS to_date"
+    spark.range(3).selectExpr("id AS emp_no", "int(id) AS salary", *period).write.parquet(f"{tmp}/salaries.parquet")
+    spark.range(3).selectExpr("id AS emp_no", "'d1' AS dept_no", *period).write.parquet(f"{tmp}/dept_emp.parquet")
+    df = staff.run_dept_pay_trend(spark, tmp)
+    assert "Broadcast" not in plan(df)
+    assert {tuple(r)[1:] for r in df.collect()} == {("d1", 3, 1.0, 1.0)} and df.count() == 37
