@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 STREAM_NUMBERS = 1 << 31
 # Files moved at a time.
 MOVERS = 16
+# With version 2 tasks move their files to the output folder; otherwise the driver moves all of them.
+TASKS_COMMIT = "mapreduce.fileoutputcommitter.algorithm.version"
 
 
 def stream_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
@@ -95,9 +97,9 @@ class Folder:
 
     def write(self, df: DataFrame, fmt: str, partition_by: list[str] | None = None, **options: str) -> str:
         """Write ``df`` where readers don't look; returns the new folder's name. What a failed
-        write leaves behind stays hidden."""
+        write leaves behind stays hidden, so each task may put its own files in place."""
         name = f"_attempt-{uuid.uuid4().hex}"
-        df.write.format(fmt).options(**options).partitionBy(*(partition_by or [])).save(f"{self.path}/{name}")
+        df.write.format(fmt).options(**{TASKS_COMMIT: "2", **options}).partitionBy(*(partition_by or [])).save(f"{self.path}/{name}")
         return name
 
     def discard(self, attempt: str) -> None:

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -26,7 +26,7 @@ from lodestream.operators import envelopes as env
 from lodestream.operators.posts import project_posts, track_keywords
 from lodestream.operators.text import count_tokens
 from lodestream.operators.vmstat import metrics_of, rejects_of, tag_vmstat
-from lodestream.schemas import STORED_POST, VMSTAT_COLUMNS, VMSTAT_LEGACY_COLUMNS
+from lodestream.schemas import POSTS, STORED_POST, VMSTAT_COLUMNS, VMSTAT_LEGACY_COLUMNS
 from lodestream.session import path_exists
 from lodestream.sinks.batches import append_batch, publish_batch, stream_batch, unseen_rows
 from lodestream.sinks.files import BATCH
@@ -249,10 +249,18 @@ def posts_to_keyed(posts: DataFrame, table: KeyedTable, checkpoint: str, phrases
 
 def posts_to_archive(posts: DataFrame, path: str, checkpoint: str, phrases: list[str] = TRACKED_PHRASES,
                      max_records_per_file: int = 100, trigger: str | None = None) -> list[StreamingQuery]:
-    """Archive whole tracked posts as JSON lines, at most ``max_records_per_file`` per file."""
-    return [sinks.append_files(track_keywords(posts, phrases), path, checkpoint, fmt="json", trigger=trigger,
-                               options={"maxRecordsPerFile": str(max_records_per_file),
-                                        "timestampFormat": JSON_TIMESTAMP})]
+    """Archive whole tracked posts as JSON lines, at most ``max_records_per_file`` per file.
+
+    Each micro-batch is a folder of its own, put in place as a whole however many files it has;
+    ``read_posts_archive`` reads them all.
+    """
+    return [sinks.batches_to_files(track_keywords(posts, phrases), path, checkpoint, lambda batch, _id: batch, trigger,
+                                   fmt="json", maxRecordsPerFile=str(max_records_per_file), timestampFormat=JSON_TIMESTAMP)]
+
+
+def read_posts_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All posts in an archive, also those in files directly below ``path``."""
+    return spark.read.schema(POSTS).option("recursiveFileLookup", "true").json(path)
 
 
 def stream_envelopes(envelopes: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> list[StreamingQuery]:

@@ -123,13 +123,13 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, order: list[Column | str
 
 def batches_to_files(stream: DataFrame, path: str, checkpoint: str,
                      compute: Callable[[DataFrame, int], DataFrame], trigger: str | None = None,
-                     skip_empty: bool = False) -> StreamingQuery:
+                     skip_empty: bool = False, fmt: str = "parquet", **options: str) -> StreamingQuery:
     """Compute a result per micro-batch and write it to that batch's own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if skip_empty and batch.isEmpty():
             return
-        write_batch(compute(batch, batch_id), path, stream_batch(batch.sparkSession, checkpoint, batch_id))
+        write_batch(compute(batch, batch_id), path, stream_batch(batch.sparkSession, checkpoint, batch_id), fmt, **options)
 
     return micro_batch(stream, write, checkpoint, trigger)
 
